@@ -85,3 +85,24 @@ def local_path(path: str) -> str:
 def ensure_local_parent(path: str) -> None:
     if is_local_path(path):
         os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked through Hadoop's file system so it
+    works for any store the cluster can read."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def table_root(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where jobs keep the tables they write for one set of input tables.
+
+    The input folder's path is hashed into the name, so stores built from
+    different inputs never mix.
+    """
+    import hashlib
+
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
+    return f"{shared_dir(spark)}/tables-{tag}/{name}"

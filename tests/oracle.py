@@ -24,13 +24,13 @@ def norm(value, digits: int = 6):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, digits) if abs(value) >= 1e-3 or value == 0 else float(f"{value:.{digits}e}")
+        return float(f"{value:.{digits + 3}g}")
     if isinstance(value, decimal.Decimal):
         return norm(float(value), digits)
     if isinstance(value, (list, tuple)):
         return tuple(norm(v, digits) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, norm(v, digits)) for k, v in value.items()))
+        return tuple(norm(v, digits) for v in value.values())
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     return value

@@ -70,13 +70,9 @@ def box_stats(durations: DataFrame) -> DataFrame:
                     F.when(F.col("n") > 1, F.col("sd")).otherwise(F.lit(0.0)).alias("sd")))
 
 
-def duration_distribution(cases: DataFrame, sel: Selection, group_by: str = "court") -> DataFrame:
-    """Box, whiskers, mean and a Gaussian density per group.
-
-    Spark computes the statistics and the distinct ``(value, count)`` pairs
-    with partial aggregation; only the kernel sum, which Spark has no
-    operator for, runs in pandas, once per group over those pairs.
-    """
+def box_and_whiskers(cases: DataFrame, sel: Selection, group_by: str = "court"):
+    """Per-group box statistics, Tukey whiskers and bandwidth, plus the
+    distinct ``(group, x, c)`` value counts they were built from."""
     durations = (_valid(case_durations(cases, sel, group_by))
                  .where(F.col("days_to_close").isNotNull()))
     values = (durations.groupBy("group", F.col("days_to_close").alias("x"))
@@ -86,17 +82,26 @@ def duration_distribution(cases: DataFrame, sel: Selection, group_by: str = "cou
     stats = stats.withColumn(
         "bandwidth",
         F.greatest(F.lit(1.0), 0.9 * F.least(F.col("sd"), iqr / 1.34) * F.pow(F.col("n").cast("double"), -0.2)))
-
-    joined = values.join(stats.select("group", "q1", "q3", "lo", "hi", "bandwidth"), "group")
+    joined = values.join(stats.select("group", "q1", "q3"), "group")
+    fence_lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
+    fence_hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     whiskers = (joined.groupBy("group")
-                .agg(F.min(F.when(F.col("x") >= F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")), F.col("x")))
-                     .cast("double").alias("lower_whisker"),
-                     F.max(F.when(F.col("x") <= F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")), F.col("x")))
-                     .cast("double").alias("upper_whisker")))
+                .agg(F.min(F.when(F.col("x") >= fence_lo, F.col("x"))).cast("double").alias("lower_whisker"),
+                     F.max(F.when(F.col("x") <= fence_hi, F.col("x"))).cast("double").alias("upper_whisker")))
+    return stats.join(whiskers, "group"), values
 
-    per_group = values.join(stats.select("group", "n", "lo", "hi", "bandwidth"), "group")
+
+def duration_distribution(cases: DataFrame, sel: Selection, group_by: str = "court") -> DataFrame:
+    """Box, whiskers, mean and a Gaussian density per group.
+
+    Spark computes the statistics and the distinct ``(value, count)`` pairs
+    with partial aggregation; only the kernel sum, which Spark has no
+    operator for, runs in pandas, once per group over those pairs.
+    """
+    boxes, values = box_and_whiskers(cases, sel, group_by)
+    per_group = values.join(boxes.select("group", "n", "lo", "hi", "bandwidth"), "group")
     curves = per_group.groupBy("group").applyInPandas(_density_curve, "group string, density array<double>")
-    out = stats.join(whiskers, "group").join(curves, "group", "left")
+    out = boxes.join(curves, "group", "left")
     return out.select("group", F.col("n").cast("long").alias("n"), "q1", "median", "q3", "mean",
                       "lower_whisker", "upper_whisker", "bandwidth", "density")
 

@@ -25,15 +25,10 @@ def train_win_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluate_win_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """AUC, Brier score, log loss and a calibration table on held-out cases,
-    using the stored model when there is one."""
-    from docketlens.session import path_exists
+    """AUC, Brier score, log loss and a calibration table on held-out cases.
 
+    Training is deterministic for the same input, so the model is refitted
+    here rather than read back.
+    """
     data = _labelled(spark, tables_dir)
-    path = table_root(spark, tables_dir, "win_model")
-    if path_exists(spark, f"{path}/model"):
-        model = win_model.load(path)
-    else:
-        model = win_model.train(data)
-        win_model.save(spark, model, path)
-    return win_model.evaluation(win_model.score(model, data))
+    return win_model.evaluation(win_model.score(win_model.train(data), data))

@@ -59,14 +59,20 @@ def score(model: PipelineModel, data: DataFrame) -> DataFrame:
 
 
 def save(spark, model: PipelineModel, path: str) -> None:
-    """Store the fitted pipeline and the list of features it used."""
-    model.write().overwrite().save(f"{path}/model")
-    meta = json.dumps({"features": list(FEATURES), "holdout": f"case_id % {HOLDOUT_MODULUS} == 0"})
-    spark.createDataFrame([(meta,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/features")
+    """Store the fitted model as one JSON document: the features it used,
+    the category levels of each one-hot block, coefficients and intercept.
 
-
-def load(path: str) -> PipelineModel:
-    return PipelineModel.load(f"{path}/model")
+    The document is small (levels are courts, codes, chapters and judges)
+    and written through the DataFrame writer.
+    """
+    indexers = [st for st in model.stages if hasattr(st, "labels")]
+    lr = model.stages[-1]
+    doc = {"features": list(FEATURES), "holdout": f"case_id % {HOLDOUT_MODULUS} == 0",
+           "categorical": {c: list(ix.labels) for c, ix in zip(CATEGORICAL, indexers)},
+           "numeric": list(NUMERIC), "coefficients": [float(v) for v in lr.coefficients],
+           "intercept": float(lr.intercept), "reg_param": float(lr.getOrDefault("regParam"))}
+    (spark.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1)
+     .write.mode("overwrite").text(f"{path}/model"))
 
 
 def rank_auc(scored: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -75,24 +75,23 @@ def save(spark, model: PipelineModel, path: str) -> None:
      .write.mode("overwrite").text(f"{path}/model"))
 
 
-def rank_auc(scored: DataFrame, partitions: int | None = None) -> DataFrame:
+def rank_auc(scored: DataFrame, buckets: int = 4096) -> DataFrame:
     """Exact ROC AUC (Mann-Whitney, tied scores share their average rank).
 
-    Distinct scores are range-partitioned; each partition ranks its own
-    scores, and only one total per partition is combined into offsets, so
-    no single task holds all scores.
+    Scores in [0, 1] are cut into fixed, ordered buckets. Each bucket ranks
+    its own distinct scores; only one total per bucket is combined into
+    offsets, so no single task holds all scores.
     """
-    spark = scored.sparkSession
-    n = partitions or max(1, spark.sparkContext.defaultParallelism)
     y = F.col("label").cast("double")
+    bucket = F.least(F.floor(F.col("score") * buckets), F.lit(buckets - 1)).cast("int")
     per_score = (scored.groupBy("score").agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("pos"))
-                 .repartitionByRange(n, "score").withColumn("pid", F.spark_partition_id()))
-    totals = per_score.groupBy("pid").agg(F.sum("n").alias("pn"))
-    offsets = totals.select("pid", F.coalesce(F.sum("pn").over(
-        Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"))
-    local = Window.partitionBy("pid").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+                 .withColumn("b", bucket))
+    totals = per_score.groupBy("b").agg(F.sum("n").alias("bn"))
+    offsets = totals.select("b", F.coalesce(F.sum("bn").over(
+        Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"))
+    local = Window.partitionBy("b").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     ranked = (per_score.withColumn("below", F.coalesce(F.sum("n").over(local), F.lit(0)))
-              .join(F.broadcast(offsets), "pid")
+              .join(offsets, "b")
               .withColumn("avg_rank", F.col("offset") + F.col("below") + (F.col("n") + 1) / 2.0))
     sums = ranked.agg(F.sum(F.col("pos") * F.col("avg_rank")).alias("rank_sum"),
                       F.sum("pos").alias("p"), F.sum("n").alias("t"))

@@ -173,9 +173,7 @@ SELECT CAST(b AS DATE) AS bucket FROM (
 def filings_by_nos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zero-filled monthly series for every code of the case-type lookup."""
     cases = _cases(spark, tables_dir)
-    # The lookup is a fixed classification (about a hundred codes).
-    codes = [r["nos"] for r in read_table(spark, tables_dir, "nos_lookup").select("nos").distinct().collect()]
-    return series.filings_by_nos(cases, sorted(codes), PERIOD)
+    return series.filings_by_nos(cases, read_table(spark, tables_dir, "nos_lookup"), PERIOD)
 
 
 CODE_SERIES_SQL = """

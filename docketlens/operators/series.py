@@ -47,19 +47,22 @@ def filings_by_nos(cases: DataFrame, codes, period: str, courts=None, start=None
     ignoring courts and codes, as the dashboard's code chart does.
     """
     check_period(period)
-    codes = tuple(int(c) for c in distinct_list(codes))
-    if not codes:
-        raise ValueError("filings_by_nos needs at least one code")
     spark = cases.sparkSession
+    if isinstance(codes, DataFrame):
+        # A code table (such as the case-type lookup): counts are restricted
+        # to its codes by the grid's left join, not by a literal list.
+        keys, listed = codes.select(F.col("nos").cast("int").alias("nos")).distinct(), ()
+    else:
+        listed = tuple(int(c) for c in distinct_list(codes))
+        if not listed:
+            raise ValueError("filings_by_nos needs at least one code")
+        keys = spark.createDataFrame([(c,) for c in listed], "nos int")
     lo, hi = data_bounds(cases, start, end)
-    sel = Selection.of(start, end, courts, codes)
+    sel = Selection.of(start, end, courts, listed)
     counts = (filed_cases(cases, sel)
               .groupBy(bucket("filing_date", period).alias("bucket"),
                        F.col("nature_of_suit_numeric").alias("nos"))
               .agg(F.count(F.lit(1)).alias("filings")))
-    keys = spark.createDataFrame([(c,) for c in codes], "nos int")
-    if lo is None:
-        return _dense(keys.limit(0), "nos", counts, lo, hi, period)
     return _dense(keys, "nos", counts, lo, hi, period)
 
 

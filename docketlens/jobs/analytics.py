@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from docketlens.functions.dates import bucket
 from docketlens.operators import counts, durations, ranking, series

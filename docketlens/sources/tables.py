@@ -31,7 +31,7 @@ def conform(df: DataFrame, schema) -> DataFrame:
         if field.name in present:
             col = F.col(field.name)
             if df.schema[field.name].dataType != field.dataType:
-                col = col.try_cast(field.dataType) if hasattr(col, "try_cast") else col.cast(field.dataType)
+                col = col.try_cast(field.dataType)
             cols.append(col.alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))

@@ -8,7 +8,7 @@ four words on either side. A repeated window of 13 words therefore holds, in
 each of its copies, a symbol boundary with the same eight words around it.
 Spark first groups these boundaries (a fraction of all positions) to find the
 shared ones, and only windows around shared boundaries are then compared in
-full. Equal neighbouring boundaries, as in a word repeated on and on, are named
+full. A document whose whole text an earlier one has needs no comparison. Equal neighbouring boundaries, as in a word repeated on and on, are named
 as one run with its length.
 """
 
@@ -22,11 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketlens.llm.tables import stored
 from docketlens.llm.words import Hasher, expand, find_words, mix, signed, text_blocks
 
 WINDOW = 13
 REACH = 4
 LONGEST_SYMBOL = WINDOW - 2 * REACH + 1
+_WHOLE = -1
 
 
 def symbol_starts(hashes: np.ndarray, text_of: np.ndarray) -> np.ndarray:
@@ -48,7 +50,8 @@ def symbol_starts(hashes: np.ndarray, text_of: np.ndarray) -> np.ndarray:
 
 
 def _boundaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(around, doc_id, place, run): the hash of the words around each boundary."""
+    """(around, doc_id, run): the hash of the words around each boundary; ``run``
+    is the boundary's place and, in the low 31 bits, how many alike follow on."""
     hasher = Hasher()
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -72,8 +75,8 @@ def _boundaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             run = np.diff(np.append(head, len(at)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(signed(around[head])), pa.array(ids[texts.first + text[head]]),
-                 pa.array(place[head].astype(np.int32)), pa.array(run.astype(np.int32))],
-                ["around", "doc_id", "place", "run"])
+                 pa.array((place[head] << 31) + run)],
+                ["around", "doc_id", "run"])
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,10 +124,15 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = repeated.slice(texts.first, n)
             places = rows.flatten().to_numpy(zero_copy_only=False)
             text = np.repeat(np.arange(n), rows.value_lengths().to_numpy(zero_copy_only=False))
+            whole = np.zeros(n, dtype=bool)
+            whole[text[places == _WHOLE]] = True
+            text, places = text[places != _WHOLE], places[places != _WHOLE]
             change = np.zeros(len(words.starts) + WINDOW + 1, dtype=np.int64)
             np.add.at(change, words.ptr[text] + places, 1)
             np.add.at(change, words.ptr[text] + places + WINDOW, -1)
             keep = np.cumsum(change)[:len(words.starts)] == 0
+            size = np.diff(words.ptr)
+            keep &= ~np.repeat(whole & (size >= WINDOW), size)
             starts = words.starts[keep]
             lengths = words.ends[keep] - starts + 1
             kept = np.append(texts.data, np.uint8(32))[expand(starts, lengths)]
@@ -134,9 +142,9 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n_words.extend(np.diff(words.ptr).tolist())
             n_removed.extend((np.diff(words.ptr) - np.diff(before)).tolist())
             for a, b in zip(edge[before[:-1]].tolist(), edge[before[1:]].tolist()):
-                whole = kept[a:max(a, b - 1)].tobytes()
-                digests.append(hashlib.sha256(whole).hexdigest())
-                kept_texts.append(whole.decode("utf-8"))
+                rest = kept[a:max(a, b - 1)].tobytes()
+                digests.append(hashlib.sha256(rest).hexdigest())
+                kept_texts.append(rest.decode("utf-8"))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
              pa.array(digests, pa.string()), pa.array(kept_texts, pa.string())],
@@ -154,17 +162,22 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     text each. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    boundaries = texts.mapInArrow(_boundaries, "around long, doc_id long, place int, run int")
+    same_text = Window.partitionBy("hash", "check")
+    copies = stored(
+        texts.select("doc_id", F.xxhash64("text").alias("hash"), F.xxhash64(F.lit(1), "text").alias("check"))
+        .withColumn("lo", F.min("doc_id").over(same_text)).where("lo < doc_id").select("doc_id").distinct(), "copied-texts")
+    boundaries = texts.join(copies, "doc_id", "left_anti").mapInArrow(_boundaries, "around long, doc_id long, run long")
     same = Window.partitionBy("around")
     shared = (
         boundaries.select("*", F.min("doc_id").over(same).alias("lo"), F.max("doc_id").over(same).alias("hi"))
         .where("lo < hi")
-        .groupBy("doc_id").agg(F.collect_list(F.expr("shiftleft(cast(place as bigint), 31) + run")).alias("shared"))
+        .groupBy("doc_id").agg(F.collect_list("run").alias("shared"))
     )
     candidates = texts.join(shared, "doc_id").mapInArrow(_candidates, "window long, check int, doc_id long, place int")
     repeated = (
         candidates.select("doc_id", "place", F.min("doc_id").over(Window.partitionBy("window", "check")).alias("lo"))
-        .where("lo < doc_id")
+        .where("lo < doc_id").select("doc_id", "place")
+        .union(copies.select("doc_id", F.lit(_WHOLE).alias("place")))
         .groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     )
     return (

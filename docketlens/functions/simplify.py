@@ -52,11 +52,15 @@ def ring_self_intersects(x: np.ndarray, y: np.ndarray) -> bool:
     if m < 4:
         return False
     ax, ay, bx, by = x[:-1], y[:-1], x[1:], y[1:]
-    i, j = np.triu_indices(m, k=2)
-    adjacent = (i == 0) & (j == m - 1)
-    i, j = i[~adjacent], j[~adjacent]
-    for start in range(0, len(i), 2_000_000):
-        a, b = i[start:start + 2_000_000], j[start:start + 2_000_000]
+    rows = max(1, 2_000_000 // m)
+    for start in range(0, m - 2, rows):
+        # Each edge of this chunk with all later ones but its neighbour.
+        first = np.arange(start, min(start + rows, m - 2))
+        later = m - 2 - first
+        a = np.repeat(first, later)
+        b = np.arange(len(a)) - np.repeat(np.cumsum(later) - later, later) + a + 2
+        apart = (a != 0) | (b != m - 1)
+        a, b = a[apart], b[apart]
         o1 = _orient(ax[a], ay[a], bx[a], by[a], ax[b], ay[b])
         o2 = _orient(ax[a], ay[a], bx[a], by[a], bx[b], by[b])
         o3 = _orient(ax[b], ay[b], bx[b], by[b], ax[a], ay[a])

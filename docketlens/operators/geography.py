@@ -10,6 +10,7 @@ from docketlens import schemas
 from docketlens.functions.colors import heat_color
 from docketlens.functions.geo import to_degrees, to_mercator
 from docketlens.operators.counts import court_counts
+from docketlens.functions.simplify import simplify_ring
 from docketlens.operators.joins import broadcast_if_small
 from docketlens.selection import Selection
 
@@ -60,12 +61,14 @@ def simplify_boundaries(projected: DataFrame, tolerance: float = SIMPLIFY_TOLERA
     """
     rings = (projected
              .select("district", "geometry_type", F.posexplode("polygons").alias("pi", "poly"))
-             .select("district", "geometry_type", "pi", F.posexplode("poly").alias("ri", "ring")))
+             .select("district", "geometry_type", "pi", F.posexplode("poly").alias("ri", "ring"))
+             .select("district", "geometry_type", "pi", "ri", F.col("ring.x").alias("xs"), F.col("ring.y").alias("ys")))
     n = projected.sparkSession.sparkContext.defaultParallelism
     spread = rings.repartition(max(1, n), "district", "pi", "ri")
     simplified = spread.mapInPandas(
         lambda batches: _simplify_batches(batches, tolerance),
-        "district string, geometry_type string, pi int, ri int, ring array<struct<x:double,y:double>>")
+        "district string, geometry_type string, pi int, ri int, xs array<double>, ys array<double>")
+    simplified = simplified.withColumn("ring", F.arrays_zip(F.col("xs").alias("x"), F.col("ys").alias("y")))
     polys = (simplified.groupBy("district", "geometry_type", "pi")
              .agg(F.array_sort(F.collect_list(F.struct("ri", "ring"))).alias("rs"))
              .select("district", "geometry_type", "pi", F.transform("rs", lambda r: r["ring"]).alias("poly")))
@@ -76,13 +79,6 @@ def simplify_boundaries(projected: DataFrame, tolerance: float = SIMPLIFY_TOLERA
 
 
 def _simplify_batches(batches, tolerance: float):
-    from docketlens.functions.simplify import simplify_ring
-
     for pdf in batches:
-        rings = []
-        for ring in pdf["ring"]:
-            xs = [p["x"] for p in ring]
-            ys = [p["y"] for p in ring]
-            kx, ky = simplify_ring(xs, ys, tolerance)
-            rings.append([{"x": float(a), "y": float(b)} for a, b in zip(kx, ky)])
-        yield pdf.assign(ring=rings)
+        kept = [simplify_ring(xs, ys, tolerance) for xs, ys in zip(pdf["xs"], pdf["ys"])]
+        yield pdf.assign(xs=[xs for xs, _ in kept], ys=[ys for _, ys in kept])

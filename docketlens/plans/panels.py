@@ -13,10 +13,10 @@ from docketlens.selection import Selection
 from docketlens.session import shared_dir
 
 
-def kpi_panel(cases: DataFrame, resolved: ResolvedSelection) -> DataFrame:
-    """Headline figures and code completeness in one aggregate. Only an
-    explicit court list restricts them; top-five courts do not."""
-    sel = resolved.selection(top_courts_filter=False)
+def kpi_panel(cases: DataFrame, resolved: ResolvedSelection, top_courts_filter: bool = False) -> DataFrame:
+    """Headline figures and code completeness in one aggregate. An explicit
+    court list restricts them; top-five courts only with ``top_courts_filter``."""
+    sel = resolved.selection(top_courts_filter=top_courts_filter)
     agg = slice_cases(cases, sel).agg(*counts.kpi_aggregates())
     share = F.try_divide(F.col("missing").cast("double"), F.col("total"))
     return agg.select(*counts.kpi_columns(), "missing", share.alias("missing_share"))
@@ -93,7 +93,7 @@ def dashboard_snapshot(cases: DataFrame, nos_lookup: DataFrame, court_lookup: Da
                            *tree_dates)
         panels = [
             ("options", counts.filter_options(narrow, sel.replace(codes=()))),
-            ("kpis", kpi_panel(narrow, resolved)),
+            ("kpis", kpi_panel(narrow, resolved, sync_filters)),
             ("map", court_map_panel(narrow, court_lookup, shapes, resolved)),
             ("volume", volume_panel(narrow, resolved, period)),
             ("treemap", nos_chapter_rollup(tree)),

@@ -12,18 +12,20 @@ from pyspark.sql import functions as F
 
 from docketlens import schemas
 from docketlens.operators import etl
-from docketlens.session import table_root
+from docketlens.session import is_folder, table_root
 from docketlens.sources.store import CaseStore
 from docketlens.sources.tables import read_table
 
 
-def _stream_of(spark: SparkSession, tables_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """New files of one table folder as a stream. ``tables_dir`` holds many
-    tables, so only files named like the table are picked up."""
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(tables_dir))
+def _stream_of(spark: SparkSession, tables_dir: str, name: str, schema, batch_bytes: int = 8 << 30) -> DataFrame:
+    """New files of one table as a stream, whether the table is a single file
+    or a folder of part files; batches are cut by size."""
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    path = f"{tables_dir}/{name}.parquet"
+    if is_folder(spark, path):
+        return stream.parquet(path)
+    # A stream's path must be a folder, so a single file is picked out of its own.
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def monthly_filings_stream(cases: DataFrame) -> DataFrame:
@@ -63,13 +65,14 @@ def stream_ingest_dockets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each micro-batch is transformed and loaded against the store as it
     stands; the batch id names the load, so a batch replayed after a crash
-    replaces its own partial output instead of adding to it.
+    replaces its own partial output instead of adding to it. A new case is
+    stored from its first valid version, whatever came before it.
     """
     root = table_root(spark, tables_dir, "stream_case_store")
     store = CaseStore(spark, read_table(spark, tables_dir, "cases"), root)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        store.load(etl.transform_dockets(batch), load_id=f"batch-{batch_id:08d}")
+        store.load(etl.transform_dockets(batch), load_id=f"batch-{batch_id:08d}", valid_first=True)
 
     lines = _stream_of(spark, tables_dir, "docket_lines", schemas.DOCKET_LINES)
     query = (lines.writeStream.option("checkpointLocation", f"{root}/_checkpoint")

@@ -20,7 +20,7 @@ HOLDOUT_MODULUS = 5
 
 def labelled_cases(cases: DataFrame, outcomes: DataFrame, nos_lookup: DataFrame) -> DataFrame:
     """Cases with a non-NULL outcome label and their model features."""
-    chapters = F.broadcast(nos_lookup.select(F.col("nos").alias("nature_of_suit_numeric"), "chapter"))
+    chapters = nos_lookup.select(F.col("nos").alias("nature_of_suit_numeric"), "chapter")
     labelled = (cases.join(outcomes.where(F.col("win_bool").isNotNull())
                            .select("case_id", F.col("win_bool").alias("label")), "case_id")
                 .join(chapters, "nature_of_suit_numeric", "left"))
@@ -37,14 +37,14 @@ def labelled_cases(cases: DataFrame, outcomes: DataFrame, nos_lookup: DataFrame)
 
 
 def win_pipeline(reg: float = 0.02) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                            handleInvalid="keep", stringOrderType="alphabetAsc")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=reg, elasticNetParam=0.0,
                             maxIter=100, standardization=False)
-    return Pipeline(stages=indexers + [encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def train(data: DataFrame) -> PipelineModel:
@@ -65,10 +65,9 @@ def save(spark, model: PipelineModel, path: str) -> None:
     The document is small (levels are courts, codes, chapters and judges)
     and written through the DataFrame writer.
     """
-    indexers = [st for st in model.stages if hasattr(st, "labels")]
-    lr = model.stages[-1]
+    indexer, lr = model.stages[0], model.stages[-1]
     doc = {"features": list(FEATURES), "holdout": f"case_id % {HOLDOUT_MODULUS} == 0",
-           "categorical": {c: list(ix.labels) for c, ix in zip(CATEGORICAL, indexers)},
+           "categorical": {c: list(levels) for c, levels in zip(CATEGORICAL, indexer.labelsArray)},
            "numeric": list(NUMERIC), "coefficients": [float(v) for v in lr.coefficients],
            "intercept": float(lr.intercept), "reg_param": float(lr.getOrDefault("regParam"))}
     (spark.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1)

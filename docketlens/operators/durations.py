@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,17 +37,22 @@ def duration_stats(cases: DataFrame, sel: Selection, group_by: str = "court") ->
                     F.col("q")[2].alias("q3"), "min", "max"))
 
 
-def rank_groups_by_stat(cases: DataFrame, sel: Selection, group_by: str = "court",
-                        stat: str = "median", ascending: bool = False) -> DataFrame:
-    """``(group, value, rank)``: groups ordered by one statistic, NULLs last,
-    ties by group. The window runs over one row per group."""
+def with_rank(stats: DataFrame, stat: str, ascending: bool = False) -> DataFrame:
+    """Adds ``rank``: groups ordered by one statistic, NULLs last, ties by
+    group. The window runs over one row per group."""
     if stat not in STATS:
         raise ValueError(f"stat must be one of {STATS}, got {stat!r}")
-    stats = duration_stats(cases, sel, group_by).select("group", F.col(stat).alias("value"))
-    order = F.asc_nulls_last("value") if ascending else F.desc_nulls_last("value")
+    order = F.asc_nulls_last(stat) if ascending else F.desc_nulls_last(stat)
     return stats.withColumn("rank", F.row_number().over(Window.orderBy(order, F.asc("group"))).cast("int"))
 
 
+def rank_groups_by_stat(cases: DataFrame, sel: Selection, group_by: str = "court",
+                        stat: str = "median", ascending: bool = False) -> DataFrame:
+    """``(group, value, rank)`` of every group by one statistic."""
+    ranked = with_rank(duration_stats(cases, sel, group_by), stat, ascending)
+    return ranked.select("group", F.col(stat).alias("value"), "rank")
+
+
 def duration_group_guard(cases: DataFrame, sel: Selection, group_by: str = "court",
                          max_groups: int = 20) -> DataFrame:
     """One row: distinct non-NULL groups, rows, and whether violins can be shown."""
@@ -55,79 +62,54 @@ def duration_group_guard(cases: DataFrame, sel: Selection, group_by: str = "cour
                     ((F.col("rows") > 0) & (F.col("groups") <= max_groups)).alias("show")))
 
 
-def box_stats(durations: DataFrame) -> DataFrame:
-    """Per-group n, quartiles, mean, sample sd (0 for one value), min and max.
+def box_and_whiskers(cases: DataFrame, sel: Selection, group_by: str = "court") -> DataFrame:
+    """Per-group quartiles, mean, range, Tukey whiskers and kernel bandwidth.
 
-    Every aggregate here is partial, so the heavy groups combine map-side.
+    The cases are scanned once and counted per group and day value; all else
+    follows from those counts, which each group keeps in ``values`` as an array
+    of (x, c). Its length is bounded by the span of days, not by the cases.
     """
-    x = F.col("days_to_close")
-    q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (durations.groupBy("group")
-            .agg(F.count(F.lit(1)).alias("n"), q.alias("q"), F.avg(x.cast("double")).alias("mean"),
-                 F.stddev_samp(x.cast("double")).alias("sd"), F.min(x).alias("lo"), F.max(x).alias("hi"))
-            .select("group", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                    F.col("q")[2].alias("q3"), "mean", "lo", "hi",
-                    F.when(F.col("n") > 1, F.col("sd")).otherwise(F.lit(0.0)).alias("sd")))
-
-
-def box_and_whiskers(cases: DataFrame, sel: Selection, group_by: str = "court"):
-    """Per-group box statistics, Tukey whiskers and bandwidth, plus the
-    distinct ``(group, x, c)`` value counts they were built from."""
-    durations = (_valid(case_durations(cases, sel, group_by))
-                 .where(F.col("days_to_close").isNotNull()))
-    values = (durations.groupBy("group", F.col("days_to_close").alias("x"))
-              .agg(F.count(F.lit(1)).alias("c")))
-    stats = box_stats(durations)
+    counted = (_valid(case_durations(cases, sel, group_by)).where(F.col("days_to_close").isNotNull())
+               .groupBy("group", F.col("days_to_close").alias("x")).agg(F.count(F.lit(1)).alias("c")))
+    n = F.col("n")
+    boxes = (counted.groupBy("group")
+             .agg(F.sum("c").alias("n"), F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("c")).alias("q"),
+                  (F.sum(F.col("x") * F.col("c")) / F.sum("c")).alias("mean"), F.min("x").alias("min"), F.max("x").alias("max"),
+                  F.sort_array(F.collect_list(F.struct("x", "c"))).alias("values"))
+             .select("group", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
+                     "mean", "min", "max", "values"))
+    squares = F.aggregate("values", F.lit(0.0), lambda total, v: total + v["c"] * F.pow(v["x"] - F.col("mean"), F.lit(2.0)))
+    sd = F.when(n > 1, F.sqrt(squares / (n - 1))).otherwise(F.lit(0.0))
     iqr = F.col("q3") - F.col("q1")
-    stats = stats.withColumn(
-        "bandwidth",
-        F.greatest(F.lit(1.0), 0.9 * F.least(F.col("sd"), iqr / 1.34) * F.pow(F.col("n").cast("double"), -0.2)))
-    joined = values.join(stats.select("group", "q1", "q3"), "group")
-    fence_lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
-    fence_hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
-    whiskers = (joined.groupBy("group")
-                .agg(F.min(F.when(F.col("x") >= fence_lo, F.col("x"))).cast("double").alias("lower_whisker"),
-                     F.max(F.when(F.col("x") <= fence_hi, F.col("x"))).cast("double").alias("upper_whisker")))
-    return stats.join(whiskers, "group"), values
+    inside = F.filter("values.x", lambda x: (x >= F.col("q1") - 1.5 * iqr) & (x <= F.col("q3") + 1.5 * iqr))
+    return (boxes.withColumn("lower_whisker", F.array_min(inside).cast("double"))
+            .withColumn("upper_whisker", F.array_max(inside).cast("double"))
+            .withColumn("bandwidth", F.greatest(F.lit(1.0), 0.9 * F.least(sd, iqr / 1.34) * F.pow(n.cast("double"), F.lit(-0.2)))))
 
 
 def duration_distribution(cases: DataFrame, sel: Selection, group_by: str = "court") -> DataFrame:
     """Box, whiskers, mean and a Gaussian density per group.
 
-    Spark computes the statistics and the distinct ``(value, count)`` pairs
-    with partial aggregation; only the kernel sum, which Spark has no
-    operator for, runs in pandas, once per group over those pairs.
-    """
-    boxes, values = box_and_whiskers(cases, sel, group_by)
-    per_group = values.join(boxes.select("group", "n", "lo", "hi", "bandwidth"), "group")
-    curves = per_group.groupBy("group").applyInPandas(_density_curve, "group string, density array<double>")
-    out = boxes.join(curves, "group", "left")
-    return out.select("group", F.col("n").cast("long").alias("n"), "q1", "median", "q3", "mean",
-                      "lower_whisker", "upper_whisker", "bandwidth", "density")
-
-
-def _density_curve(pdf):
-    """Gaussian kernel density of one group on every day from its min to max.
-
-    The input is the group's distinct values with their counts, so its size
-    is bounded by the span of days, whatever the number of cases.
+    Only the kernel sum, which Spark has no operator for, runs in Python, over
+    each group's counts per day value.
     """
-    import numpy as np
-    import pandas as pd
-
-    n = float(pdf["n"].iloc[0])
-    bw = float(pdf["bandwidth"].iloc[0])
-    lo, hi = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
-    x = pdf["x"].to_numpy(dtype="float64")
-    c = pdf["c"].to_numpy(dtype="float64")
-    days = np.arange(lo, hi + 1, dtype="float64")
-    out = np.empty(len(days))
-    step = max(1, 4_000_000 // max(1, len(x)))
-    for i in range(0, len(days), step):
-        z = (days[i:i + step, None] - x[None, :]) / bw
-        out[i:i + step] = (c * np.exp(-0.5 * z * z)).sum(axis=1)
-    out *= 1.0 / math.sqrt(2.0 * math.pi) / (n * bw)
-    return pd.DataFrame({"group": [pdf["group"].iloc[0]], "density": [out.tolist()]})
+    density = F.pandas_udf(_densities, "array<double>")
+    return box_and_whiskers(cases, sel, group_by).select(
+        "group", "n", "q1", "median", "q3", "mean", "lower_whisker", "upper_whisker", "bandwidth",
+        density("values.x", "values.c", "bandwidth").alias("density"))
+
+
+def _densities(days: pd.Series, counts: pd.Series, bandwidth: pd.Series) -> pd.Series:
+    """Gaussian kernel density of each group on every day from its first to its
+    last: its counts per day, convolved with the kernel on whole days."""
+    curves = []
+    for x, c, width in zip(days, counts, bandwidth):
+        span = int(x[-1] - x[0])
+        cases = np.zeros(span + 1)
+        cases[x - x[0]] = c
+        kernel = np.exp(-0.5 * (np.arange(-span, span + 1) / width) ** 2)
+        curves.append(np.convolve(kernel, cases, "valid") / (math.sqrt(2 * math.pi) * width * cases.sum()))
+    return pd.Series(curves)
 
 
 def approx_duration_quantiles(cases: DataFrame, accuracy: int = 10_000) -> DataFrame:

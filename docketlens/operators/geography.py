@@ -11,7 +11,6 @@ from docketlens.functions.colors import heat_color
 from docketlens.functions.geo import to_degrees, to_mercator
 from docketlens.operators.counts import court_counts
 from docketlens.functions.simplify import simplify_ring
-from docketlens.operators.joins import broadcast_if_small
 from docketlens.selection import Selection
 
 SIMPLIFY_TOLERANCE_M = 2500.0
@@ -22,7 +21,7 @@ def district_filings(cases: DataFrame, court_lookup: DataFrame, shapes: DataFram
     """Court counts with district name and shape; both joins are inner, so
     courts without a district and districts without a shape drop out."""
     counts = court_counts(cases, sel)
-    lookup = broadcast_if_small(court_lookup.select(F.lower("court_slug").alias("court_slug"), "district"))
+    lookup = court_lookup.select(F.lower("court_slug").alias("court_slug"), "district")
     return (counts.join(lookup, "court_slug")
             .join(shapes.select("district", "polygons"), "district")
             .select("court_slug", "district", "filings", "polygons"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from docketlens.functions.text import clean_nos_title
 from docketlens.operators.counts import nos_counts
-from docketlens.operators.joins import broadcast_if_small
 from docketlens.selection import Selection, distinct_list
 
 MIDDLE_DOT = "·"
@@ -21,9 +20,9 @@ def child_label(nos, short):
 def enrich_nos(cases: DataFrame, nos_lookup: DataFrame) -> DataFrame:
     """Cases whose code is in the lookup, with chapter, title and label.
 
-    The lookup is a fixed classification; it is broadcast after a size check.
+    The planner broadcasts the lookup if it is below Spark's size threshold.
     """
-    lookup = broadcast_if_small(nos_lookup.select("nos", "title", "chapter"))
+    lookup = nos_lookup.select("nos", "title", "chapter")
     joined = cases.join(lookup, cases["nature_of_suit_numeric"] == lookup["nos"], "inner")
     short = F.coalesce(F.col("title"), clean_nos_title(F.col("nature_of_suit")))
     return joined.select("case_id", "nos", "chapter", short.alias("short"),
@@ -42,7 +41,7 @@ def nos_treemap(cases: DataFrame, nos_lookup: DataFrame, courts=None, codes=None
     codes = distinct_list(codes)
     if codes:
         counts = counts.where(F.col("nos").isin([int(c) for c in codes]))
-    lookup = broadcast_if_small(nos_lookup.select("nos", "title", "chapter"))
+    lookup = nos_lookup.select("nos", "title", "chapter")
     leaves = counts.join(lookup, "nos", "inner")
     total = F.sum("cnt").over(Window.partitionBy())
     return (leaves.withColumn("total", total)

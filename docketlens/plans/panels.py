@@ -51,9 +51,7 @@ def duration_panel(cases: DataFrame, resolved: ResolvedSelection, group_by: str
               "lower_whisker double, upper_whisker double")
     if not guard["show"]:
         return cases.sparkSession.createDataFrame([], schema)
-    boxes, _ = durations.box_and_whiskers(cases, sel, group_by)
-    ranks = durations.rank_groups_by_stat(cases, sel, group_by, stat, ascending).select("group", "rank")
-    return (boxes.join(ranks, "group")
+    return (durations.with_rank(durations.box_and_whiskers(cases, sel, group_by), stat, ascending)
             .select("group", "rank", "q1", "median", "q3", "mean", "lower_whisker", "upper_whisker"))
 
 

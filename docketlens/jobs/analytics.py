@@ -309,3 +309,15 @@ FROM b JOIN w USING (g)
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles of days to close per court, rank error 1e-4."""
     return durations.approx_duration_quantiles(_cases(spark, tables_dir))
+
+
+def court_volume_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the courts' shares of all filings shift from year to year."""
+    return counts.court_volume_share(_cases(spark, tables_dir), ALL)
+
+
+COURT_SHARES_SQL = """
+SELECT CAST(year(filing_date) AS INTEGER) AS year, court_slug, COUNT(*) AS filings,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY year(filing_date))::DOUBLE AS share
+FROM cases WHERE filing_date IS NOT NULL GROUP BY year(filing_date), court_slug
+"""

@@ -39,6 +39,14 @@ def court_counts(cases: DataFrame, sel: Selection, top_n: int | None = None) ->
             .agg(F.count(F.lit(1)).alias("filings")))
 
 
+def court_volume_share(cases: DataFrame, sel: Selection) -> DataFrame:
+    """``(year, court_slug, filings, share)``: each court's part of a year's
+    filings. The window runs over one row per court and year."""
+    per_court = (filed_cases(cases, sel).groupBy(F.year("filing_date").alias("year"), "court_slug")
+                 .agg(F.count(F.lit(1)).alias("filings")))
+    return per_court.withColumn("share", F.col("filings") / F.sum("filings").over(Window.partitionBy("year")))
+
+
 def filing_date_bounds(cases: DataFrame, start=None, end=None) -> DataFrame:
     """One row: earliest and latest non-NULL filing date within the bounds."""
     sel = Selection.of(start, end)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from docketlens.jobs import dashboard, loading, maps, records
+from docketlens.jobs import analytics, dashboard, loading, maps, records
 from docketlens.streaming import jobs as streams
 from tests.oracle import assert_same
 
@@ -30,6 +30,7 @@ PAIRS = [
     (dashboard.volume_panel, dashboard.VOLUME_PANEL_SQL),
     (dashboard.duration_panel, dashboard.DURATION_PANEL_SQL),
     (dashboard.court_map_panel, maps.HEAT_SCALE_SQL),
+    (analytics.court_volume_share, analytics.COURT_SHARES_SQL),
 ]
 
 

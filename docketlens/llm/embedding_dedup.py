@@ -1,10 +1,10 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by random cells that are compared whole.
 
-Each pass gives a vector the signs of its projections on random directions, as
-one bit string, and sorts by it. Vectors at a small angle share long prefixes
-and so come near each other in some pass. A pass compares each vector with a
-window of its neighbours; the window stays open for a vector as long as it keeps
-finding links, so dense groups are compared whole. Links of all passes are united.
+Each pass gives a vector the signs of its projections on random directions as a
+code, and compares all vectors of one code with each other, in blocks of bounded
+size. Two vectors share a code with a probability that depends on their angle
+alone, so the share of links missed is bounded however the vectors are spread.
+Where the cells would take as much work as comparing all vectors, all are compared.
 """
 
 from __future__ import annotations
@@ -21,18 +21,23 @@ from docketlens.llm.components import connected_components
 from docketlens.llm.tables import stored
 
 COSINE = 0.95
-WINDOW = 1024
+CELL = 1024
 MISSED = 0.005
-_BITS = 62
+BLOCK = 2048
+_MOST_BITS = 31
 _CHUNK = 512
 
 
-def passes_needed(n_vectors: int, cosine: float = COSINE, window: int = WINDOW, missed: float = MISSED) -> int:
-    """Passes after which a pair at exactly ``cosine`` was apart in every one
-    with a probability of at most ``missed``, for evenly spread vectors."""
-    shared_bits = max(1, math.ceil(math.log2(max(2, n_vectors / window))))
-    together = (1 - math.acos(cosine) / math.pi) ** shared_bits
-    return max(4, math.ceil(math.log(missed) / math.log(1 - together)))
+def code_bits(n_vectors: int, cell: int = CELL) -> int:
+    """Bits that leave evenly spread vectors in cells of at most ``cell``."""
+    return min(_MOST_BITS, math.ceil(math.log2(max(1, n_vectors / cell))))
+
+
+def passes_needed(bits: int, cosine: float = COSINE, missed: float = MISSED) -> int:
+    """Passes after which a pair at exactly ``cosine`` had different codes in every
+    one with a probability of at most ``missed``."""
+    together = (1 - math.acos(cosine) / math.pi) ** bits
+    return 1 if together == 1 else math.ceil(math.log(missed) / math.log(1 - together))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -46,60 +51,76 @@ def _by_size(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
         yield batch if (sizes == size).all() else batch.filter(pa.array(sizes == size))
 
 
-def _codes(passes: int):
-    """(pass, size, code, vec_id, vector), one row per pass."""
+def _codes(passes: int, bits: int):
+    """(vec_id, size, codes, vector), with one code per pass."""
 
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in _by_size(whole, 1):
                 vectors = _matrix(batch.column(1))
-                size = vectors.shape[1]
-                rng = np.random.default_rng([size, passes])
-                for turn in range(passes):
-                    signs = vectors @ rng.standard_normal((size, _BITS)) > 0
-                    code = signs.astype(np.int64) @ (1 << np.arange(_BITS - 1, -1, -1, dtype=np.int64))
-                    n = len(code)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(n, turn, np.int32)), pa.array(np.full(n, size, np.int32)), pa.array(code), batch.column(0), batch.column(1)],
-                        ["pass", "size", "code", "vec_id", "vector"])
+                n, size = vectors.shape
+                directions = np.random.default_rng([size, passes]).standard_normal((size, passes * bits))
+                signs = (vectors @ directions > 0).reshape(n, passes, bits)
+                code = (signs @ (1 << np.arange(bits, dtype=np.int64))).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(np.full(n, size, np.int32)),
+                     pa.ListArray.from_arrays(pa.array(np.arange(0, code.size + 1, passes, dtype=np.int32)), pa.array(code.ravel())), batch.column(1)],
+                    ["vec_id", "size", "codes", "vector"])
 
     return codes
 
 
-def _neighbours(cosine: float, window: int):
-    """Links (a, b) between vectors near each other in a sorted partition."""
-
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = None
-        for batch in batches:
-            turns = batch.column(0).to_numpy(zero_copy_only=False)
-            sizes = batch.column(1).to_numpy(zero_copy_only=False)
-            edges = np.flatnonzero((np.diff(turns) != 0) | (np.diff(sizes) != 0)) + 1
-            for begin, end in zip([0, *edges], [*edges, len(turns)]):
-                for at in range(begin, end, _CHUNK):
-                    part = batch.slice(at, min(_CHUNK, end - at))
-                    ids = part.column(3).to_numpy(zero_copy_only=False)
-                    new = _matrix(part.column(4))
-                    new = new / np.linalg.norm(new, axis=1, keepdims=True)
-                    if (turns[at], sizes[at]) != turn:
-                        turn, known, known_ids, age = (turns[at], sizes[at]), new[:0], ids[:0], np.zeros(0, np.int64)
-                    close = new @ np.concatenate([known, new]).T >= cosine
-                    close[:, len(known):] &= np.tri(len(new), k=-1, dtype=bool)
-                    known, known_ids = np.concatenate([known, new]), np.concatenate([known_ids, ids])
-                    x, y = np.nonzero(close)
-                    age = np.append(age + len(new), np.zeros(len(new), np.int64))
-                    age[y] = 0
-                    if len(x):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.minimum(ids[x], known_ids[y])), pa.array(np.maximum(ids[x], known_ids[y]))], ["a", "b"])
-                    stay = age < window
-                    known, known_ids, age = known[stay], known_ids[stay], age[stay]
+def _links(cosine: float):
+    """Links (a, b) within a block of a cell or between two of its blocks, without
+    those that an earlier pass finds."""
+
+    def links(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        turn, x, y = key[0].as_py(), key[3].as_py(), key[4].as_py()
+        rows = rows.combine_chunks()
+        ids, block = rows["vec_id"].to_numpy(), rows["block"].to_numpy()
+        codes = rows["codes"].chunk(0).flatten().to_numpy().reshape(len(ids), -1)[:, :turn]
+        unit = _matrix(rows["vector"].chunk(0))
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        left, right = np.flatnonzero(block == x), np.flatnonzero(block == y)
+        others, found = unit[right].T, [np.zeros((0, 2), np.int64)]
+        for at in range(0, len(left), _CHUNK):
+            i, j = np.nonzero(unit[left[at:at + _CHUNK]] @ others >= cosine)
+            i, j = left[at + i], right[j]
+            new = ~(codes[i] == codes[j]).any(axis=1)
+            if x == y:
+                new &= i < j
+            found.append(np.stack([ids[i[new]], ids[j[new]]], axis=1))
+        pairs = np.sort(np.concatenate(found), axis=1)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return links
 
 
+def _cells(coded: DataFrame) -> DataFrame:
+    """(pass, size, code, n) of every cell."""
+    return coded.select("size", F.posexplode("codes").alias("pass", "code")).groupBy("pass", "size", "code").agg(F.count("*").alias("n"))
+
+
+def _compared(coded: DataFrame, cosine: float, block: int) -> DataFrame:
+    """Each link (a, b) between vectors that share a cell, once. A cell of more than
+    ``block`` vectors is dealt into blocks, and each pair of blocks is one group."""
+    cells = stored(_cells(coded), "vector-cells")
+    work = cells.agg(F.sum(F.col("n").cast("double") ** 2)).first()[0]
+    whole = cells.where("pass = 0").groupBy("size").agg(F.sum("n").cast("double").alias("n")).agg(F.sum(F.col("n") ** 2)).first()[0]
+    if work and work >= whole:
+        coded = coded.withColumn("codes", F.array(F.lit(0)))
+        cells = _cells(coded)
+    crowded = stored(cells.where(F.col("n") > block).select("pass", "size", "code", F.ceil(F.col("n") / block).alias("blocks")), "crowded-cells")
+    members = (coded.select("vec_id", "size", "codes", "vector", F.posexplode("codes").alias("pass", "code"))
+               .join(crowded, ["pass", "size", "code"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+               .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
+               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    return (members.select("pass", "size", "code", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "vec_id", "codes", "vector")
+            .groupBy("pass", "size", "code", "x", "y").applyInArrow(_links(cosine), "a long, b long"))
+
+
 def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                 cosine: float = COSINE, window: int = WINDOW) -> DataFrame:
+                 cosine: float = COSINE, cell: int = CELL, block: int = BLOCK) -> DataFrame:
     """Links between vectors at a cosine of at least ``cosine`` and the groups they form.
 
     Returns (vec_id, n_links, component_id, kept), one row per input row with an
@@ -115,12 +136,11 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     sound = keyed.where("usable").drop("usable")
     hashes = [F.xxhash64("vector").alias("hash"), F.xxhash64(F.lit(1), "vector").alias("check")]
     copies = stored(sound.select("vec_id", *hashes).groupBy("hash", "check").agg(F.min("vec_id").alias("first"), F.count("*").alias("n")), "vector-copies")
-    distinct = stored(sound.join(copies.select(F.col("first").alias("vec_id")), "vec_id", "left_semi").dropDuplicates(["vec_id"]), "distinct-vectors")
-    passes = passes_needed(copies.count(), cosine, window)
+    distinct = sound.join(copies.select(F.col("first").alias("vec_id")), "vec_id", "left_semi").dropDuplicates(["vec_id"]).select("vec_id", "vector")
+    bits = code_bits(copies.count(), cell)
     kind = dict(vectors.dtypes)[vector_col]
-    ordered = (distinct.mapInArrow(_codes(passes), f"pass int, size int, code long, vec_id long, vector {kind}")
-               .repartitionByRange("pass", "size", "code").sortWithinPartitions("pass", "size", "code"))
-    links = stored(ordered.mapInArrow(_neighbours(cosine, window), "a long, b long").distinct(), "vector-links")
+    coded = stored(distinct.mapInArrow(_codes(passes_needed(bits, cosine), bits), f"vec_id long, size int, codes array<int>, vector {kind}"), "coded-vectors")
+    links = stored(_compared(coded, cosine, block), "vector-links")
     roots = connected_components(links)
     weights = copies.select(F.col("first").alias("b"), "n")
     both = links.union(links.select("b", "a"))

@@ -23,6 +23,30 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(300, 306))
 
 
+def _linked(spark, vectors, **sizes):
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    return np.array([r.n_links for r in embedding_dedup.link_vectors(rows, **sizes).orderBy("vec_id").collect()])
+
+
+def test_vectors_with_a_shared_direction_keep_their_links(spark):
+    rng = np.random.default_rng(8)
+    own = rng.standard_normal((8000, 32)) / 32**0.5
+    own[4000:] = 0.78 * own[:4000] + 0.6258 * own[4000:]
+    vectors = own + 2 * np.eye(32)[0]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert _linked(spark, vectors).tolist() == linked.tolist()
+
+
+def test_cells_larger_than_a_block_are_compared_whole(spark):
+    rng = np.random.default_rng(9)
+    vectors = np.concatenate([rng.standard_normal((3000, 16)), rng.standard_normal(16) + rng.standard_normal((300, 16)) * 0.05])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    got = _linked(spark, vectors, cell=50, block=40)
+    assert (got <= linked).all() and got.sum() >= 0.995 * linked.sum()
+
+
 def test_template_goes_and_content_stays(spark):
     page = "<div class=top>Daily {0}</div><div class=text>Welcome</div><div class=body><p>Story {0} &amp;\n more<p>End {0}</div><div class='comments'>Nice {0}</div>"
     rows = [(i, "http://a.example/x", page.format(i), "") for i in range(6)] + [(9, None, None, ""), (10, "http://b.example", "<article><h1>T</h1>x<br>y</article><nav>n</nav>", "")]

@@ -54,6 +54,13 @@ def test_template_goes_and_content_stays(spark):
     assert got[3] == "Daily 3\nStory 3 & more\nEnd 3" and got[9] == "" and got[10] == "T\nx y"
 
 
+def test_only_the_constant_text_of_a_slot_goes(spark):
+    page = "<div><h2>A rather long title of page {0}</h2><p>{1}</p></div>"
+    rows = [(i, "http://a.example/x", page.format(i, "For subscribers only" if i % 2 else f"Story {i}")) for i in range(12)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[4] == "A rather long title of page 4\nStory 4" and got[5] == "A rather long title of page 5"
+
+
 def test_audit_names_exactly_the_damaged_records(spark):
     pages = spark.createDataFrame([(i, f"http://a.example/{i}", "é" * (i % 900)) for i in range(12_000)] + [(12_000, None, None)], "page_id long, url string, html string")
     original = fixity.warc_records(pages)

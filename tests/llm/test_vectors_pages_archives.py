@@ -61,6 +61,13 @@ def test_only_the_constant_text_of_a_slot_goes(spark):
     assert got[4] == "A rather long title of page 4\nStory 4" and got[5] == "A rather long title of page 5"
 
 
+def test_articles_beside_the_body_do_not_replace_it():
+    body = "The body of this page stands in a plain element."
+    assert html_text.main_text(f"<div><p>{body}</div><article>Teaser one</article><article>Teaser two</article>").startswith(body)
+    assert html_text.main_text(f"<article><p>{body}</article><p>Share it<div class=comments><article>I like it</article></div><article class=comment>So do I</article>") == body
+    assert html_text.main_text(f"<form><p>Log in<article class='post comments-open'><p>{body}</article></form>") == body
+
+
 def test_audit_names_exactly_the_damaged_records(spark):
     pages = spark.createDataFrame([(i, f"http://a.example/{i}", "é" * (i % 900)) for i in range(12_000)] + [(12_000, None, None)], "page_id long, url string, html string")
     original = fixity.warc_records(pages)

@@ -82,6 +82,16 @@ def test_a_question_with_other_values_is_found(spark):
     assert decontamination.find_contamination(docs.limit(0), items.limit(0)).count() == 0
 
 
+def test_exact_copies_are_found_whatever_their_words(spark):
+    questions = ["What is the capital of France?", "Who wrote the novel Pride and Prejudice in 1813?",
+                 "Compute 12 + 7 + 9 + 15 + 22 + 31 + 4 and then divide it by 5",
+                 "Which of Anna, Boris, Carla, Dmitri, Elena, Fritz, Greta, Hugo, Irene and Jonas was born in May 1950?"]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    docs = frame(spark, [(i, f"they then asked {q} and went on") for i, q in enumerate(questions)]
+                 + [(8, "What is the capital of Spain?")])
+    assert {(r.doc_id, r.item_id, r.share, r.verbatim) for r in decontamination.find_contamination(docs, items).collect()} == {(i, i, 1.0, True) for i in range(4)}
+
+
 def test_plain_and_disguised_personal_data():
     text = "x@y.org, é 10.0.0.1 and 4111 1111 1111 1111 or +1 (555) 010-9999; ann dot lee at example dot com; bоb＠example．com"
     plain, added = personal_data.find_spans(text)

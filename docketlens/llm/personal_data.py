@@ -37,9 +37,13 @@ _SPELLED = re.compile(r"(?:\+\x20?)?\b(?:(?:%s)\b[\x20,.-]*){7,}" % "|".join(_DI
 _DIGIT = re.compile(r"[A-Za-z]+")
 _AT = r"(?:\x20?[\[({<]\x20?(?:at|@)\x20?[\])}>]\x20?|\x20+at\x20+|\x20*@\x20*)"
 _DOT = r"(?:\x20?[\[({<]\x20?(?:dot|\.)\x20?[\])}>]\x20?|\x20+dot\x20+|\.)"
-_WRITTEN = re.compile(rf"[A-Za-z0-9_%+-]+(?:{_DOT}[A-Za-z0-9_%+-]+)*{_AT}[A-Za-z0-9-]+(?:{_DOT}[A-Za-z0-9-]+)*{_DOT}(?:com|org|net|edu|gov|info|io|co|eu|uk|us|ca|de|fr|es|it)\b", re.I)
+_WRITTEN = re.compile(rf"[A-Za-z0-9_%+-]+(?:{_DOT}[A-Za-z0-9_%+-]+)*{_AT}[A-Za-z0-9-]+(?:{_DOT}[A-Za-z0-9-]+)*{_DOT}[A-Za-z]{{2,}}\b", re.I)
 _SIGNS = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})", re.I)
-_HINT = re.compile(r"\bdot\b|[\[({<]\x20?(?:at|@|dot|\.)\x20?[\])}>]", re.I)
+#: Any disguised email has one of these; whether a match is one depends on its own signs.
+_HINT = re.compile(r"\bdot\b|[\[({<]\x20?(?:at|@|dot|\.)\x20?[\])}>]|\x20@|@\x20", re.I)
+_BRACKETS = frozenset("[({<")
+#: 'look at the dot there' has both words and is no address.
+_PROSE = re.compile(r"(?:the|an?|this|that|these|those|each|every|my|your|his|her|its|our|their)\x20", re.I)
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -107,6 +111,22 @@ def _digits(run: re.Match) -> Iterator[tuple[int, int, str]]:
         yield run.start() + start, run.start() + end, "+" * (not i) + _DIGITS[word[0].lower()]
 
 
+def _written(text: str) -> Iterator[tuple[int, int, str]]:
+    """Edits that put in the at and dot signs of written-out emails. A plain 'at'
+    may be prose, so it needs a bracketed sign or a written dot after it."""
+    start = 0
+    while found := _WRITTEN.search(text, start):
+        signs = list(_SIGNS.finditer(text, found.start(), found.end()))
+        at = next(i for i, sign in enumerate(signs) if sign["at"])
+        sure = "@" in signs[at][0] or any(not _BRACKETS.isdisjoint(sign[0]) for sign in signs)
+        dotted = any("dot" in sign[0].lower() for sign in signs[at + 1:])
+        if sure or dotted and not _PROSE.match(text, signs[at].end()):
+            yield from ((*sign.span(), "@" if sign["at"] else ".") for sign in signs)
+            start = found.end()
+        else:
+            start = signs[at].end()
+
+
 def undisguised(text: str) -> Traced | None:
     """The text with disguises undone, or None if it shows no sign of any."""
     odd = not text.isascii() and _ODD.search(text)
@@ -120,9 +140,7 @@ def undisguised(text: str) -> Traced | None:
     if spelled:
         traced.rewrite([edit for run in _SPELLED.finditer(traced.text) for edit in _digits(run)])
     if written:
-        traced.rewrite([
-            (found.start() + sign.start(), found.start() + sign.end(), "@" if sign["at"] else ".")
-            for found in _WRITTEN.finditer(traced.text) for sign in _SIGNS.finditer(found[0])])
+        traced.rewrite(list(_written(traced.text)))
     return traced
 
 

@@ -101,6 +101,15 @@ def test_plain_and_disguised_personal_data():
     assert personal_data.find_spans("look at the dot there")[1]["email"] == []
 
 
+def test_written_emails_count_by_their_own_signs():
+    # Addresses made up for the test.
+    found = lambda text: [text[a:b] for a, b in personal_data.find_spans(text)[1]["email"]]
+    for address in ("ann [at] firm [dot] nl", "ann at firm dot dev", "ann (at) firm.jp", "ann@firm dot ch", "ann @ firm.com"):
+        assert found(f"mail {address}, please") == [address]
+    assert found("see us at example.com") == found("a dot; see us at example.com") == []
+    assert found("look at home.ann at firm dot nl") == ["home.ann at firm dot nl"]
+
+
 def test_personal_data_of_odd_rows(spark):
     rows = personal_data.find_personal_data(frame(spark, [(1, None), (None, "a@b.c"), (2, "")])).collect()
     assert {(r.doc_id, r.n_email, r.spans) for r in rows} == {(1, 0, ""), (None, 1, "email:0:5"), (2, 0, "")}

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from docketlens.llm import decontamination, line_dedup, minhash, packing, personal_data, quality, substring_dedup
 
 SCHEMA = "doc_id long, text string, hash string, window int"
@@ -143,3 +144,9 @@ def test_quality_on_held_out_documents(spark):
     assert len(rows) == 242 and held and all(r.predicted == int(r.doc_id % 3 > 0) for r in held)
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) and 0 <= r.score <= 1 for r in rows)
     assert {r.score for r in quality.score_quality(frame(spark, docs[:3]), labels.limit(0)).collect()} == {0.5}
+
+
+def test_without_usable_labels_all_documents_stay(spark, tmp_path):
+    spark.createDataFrame([(99, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = frame(spark, [(1, "some words"), (2, None)])
+    assert corpus_pipeline.drop_poor_documents(spark, docs, str(tmp_path)).count() == 2

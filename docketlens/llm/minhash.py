@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketlens.llm.components import connected_components
@@ -155,9 +155,9 @@ def _support(multisets: DataFrame, similarity: float) -> DataFrame:
     """(doc_id, support) of the documents that can have a link at all: at least
     ``similarity`` of their shingles also occur in another candidate. Support is
     the mean number of candidates that share a shingle."""
-    sharing = Window.partitionBy("member")
-    return (multisets.mapInArrow(_occurrences, "doc_id long, member int")
-            .select("doc_id", F.count("*").over(sharing).alias("n"))
+    occurrences = multisets.mapInArrow(_occurrences, "doc_id long, member int")
+    shared = occurrences.groupBy("member").agg(F.count("*").alias("n")).where("n > 1")
+    return (occurrences.join(shared, "member", "left").select("doc_id", F.coalesce("n", F.lit(1)).alias("n"))
             .groupBy("doc_id").agg(F.avg("n").alias("support"), F.avg((F.col("n") > 1).cast("int")).alias("shared"))
             .where(F.col("shared") >= similarity).drop("shared"))
 

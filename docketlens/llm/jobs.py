@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlens.llm import (
-    decontamination, embedding_dedup, html_text, line_dedup, minhash, packing, personal_data, quality, substring_dedup,
+    decontamination, embedding_dedup, html_text, line_dedup, minhash, packing, personal_data, quality, secrets, substring_dedup,
+    vector_codes, whitening,
 )
 from docketlens.llm.tables import stored
 
@@ -61,3 +62,18 @@ def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     bitmaps = stored(line_dedup.line_keep_bitmaps(docs), "line-bitmaps")
     kept = line_dedup.keep_lines(docs, bitmaps).select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
     return bitmaps.select("doc_id", "n_lines", "n_dropped").join(kept, "doc_id")
+
+
+def encode_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A short code for every embedding, and how much it loses."""
+    return vector_codes.encode_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of secrets in every document."""
+    return secrets.find_secrets(_table(spark, tables_dir, "documents"))
+
+
+def whiten_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the leading directions of all, at unit variance."""
+    return whitening.whiten_vectors(_table(spark, tables_dir, "embeddings"))

@@ -11,8 +11,8 @@ from docketlens.functions.text import nos_prefix_chapter as prefix_chapter
 from docketlens.operators import integrity, outcomes, taxonomy
 from docketlens.operators.acquisition import refresh_court_list as active_courts
 from docketlens.session import table_root
-from docketlens.sources.store import CaseStore
 from docketlens.sources.tables import read_table
+from docketlens.sources.versions import publish, stored_tables
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -85,11 +85,10 @@ SELECT 'chapter', chapter, NULL, SUM(cnt)::BIGINT FROM t GROUP BY chapter
 
 
 def sync_outcome_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy outcome labels onto cases; writes the updated case table as a
-    new snapshot and returns which labels changed."""
+    """Copy outcome labels onto cases; publishes the updated case table and
+    returns which labels changed."""
     cases, outs = _t(spark, tables_dir, "cases"), _t(spark, tables_dir, "outcomes")
-    store = CaseStore(spark, cases, table_root(spark, tables_dir, "cases"))
-    store.write_snapshot(outcomes.synced_cases(cases, outs), "synced")
+    publish(outcomes.synced_cases(cases, outs), stored_tables(spark, tables_dir, "synced"), "cases")
     return outcomes.label_changes(cases, outs)
 
 
@@ -102,11 +101,9 @@ FROM cases c LEFT JOIN outcomes o ON o.case_id = c.case_id
 
 
 def refresh_judge_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild and overwrite the stored judge win-rate table."""
+    """Rebuild the stored judge win-rate table."""
     rates = outcomes.judge_win_rates(_t(spark, tables_dir, "cases"), _t(spark, tables_dir, "outcomes"))
-    path = table_root(spark, tables_dir, "judge_win_rates")
-    rates.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish(rates, stored_tables(spark, tables_dir, "win_rates"), "judge_win_rates")
 
 
 JUDGE_WIN_RATES_SQL = """

@@ -43,6 +43,10 @@ RAW_DOCKET = T.StructType([
     T.StructField("_corrupt", T.StringType()),
 ])
 
+# What a later pull of a docket can change, for a pass that reads only this.
+DOCKET_STATE = T.StructType([T.StructField(name, T.StringType()) for name in
+                             ("id", "date_modified", "date_terminated", "assigned_to_id", "case_name", "_corrupt")])
+
 JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",
                 "allowSingleQuotes": "false"}
 

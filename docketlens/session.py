@@ -72,20 +72,23 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path itself, as Hadoop has them, so
+    that any store the cluster can read will do."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked through Hadoop's file system so it
-    works for any store the cluster can read."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """Whether ``path`` exists, in any store the cluster can read."""
+    fs, found = hadoop_path(spark, path)
+    return bool(fs.exists(found))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, in any store the cluster can read."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.getFileStatus(hpath).isDirectory())
+    fs, found = hadoop_path(spark, path)
+    return bool(fs.getFileStatus(found).isDirectory())
 
 
 def table_root(spark: SparkSession, tables_dir: str, name: str) -> str:

@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlens import schemas
+from docketlens.sources.versions import newest_version, source_of, version_path
 
 TABLES = ("cases", "filings", "parties", "outcomes", "docket_lines", "api_pages",
           "court_directory", "court_lookup", "nos_lookup", "district_shapes")
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where a table lies: its newest stored version if ``tables_dir`` holds any,
+    else its file there, or in the folder that the stored tables came from."""
+    if number := newest_version(spark, tables_dir, name):
+        return version_path(tables_dir, name, number)
+    return f"{(source_of(spark, tables_dir) or tables_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table; ``cases`` is conformed to the case schema."""
-    df = spark.read.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(table_path(spark, tables_dir, name))
     if name == "cases":
         return conform(df, schemas.CASES)
     return df

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from docketlens.operators import geography
 from docketlens.selection import Selection
 from docketlens.session import run_folder
-from docketlens.sources.geojson import read_district_geojson, write_district_geojson
+from docketlens.sources.geojson import read_district_geojson as read_features, read_map_files, write_district_geojson
 from docketlens.sources.tables import read_table
+from docketlens.sources.versions import publish, stored_tables
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -83,4 +84,12 @@ def simplify_district_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     light = geography.unproject_boundaries(simplify_boundaries(spark, tables_dir))
     path = run_folder(spark, "district_map")
     write_district_geojson(light, path)
-    return read_district_geojson(spark, path)
+    return read_features(spark, path)
+
+
+def read_district_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names and shapes of all districts in the map files. Files that can't be read
+    are kept with the reason as the stored table ``unreadable_maps``."""
+    found = publish(read_map_files(_t(spark, tables_dir, "boundary_files")), run_folder(spark, "map_files"), "features")
+    publish(found.where("reason is not null").select("file_id", "reason"), stored_tables(spark, tables_dir), "unreadable_maps")
+    return found.where("reason is null").drop("reason")

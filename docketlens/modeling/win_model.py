@@ -18,22 +18,26 @@ FEATURES = ("court_slug", "nature_of_suit_numeric", "chapter", "judge_id", "fili
 HOLDOUT_MODULUS = 5
 
 
-def labelled_cases(cases: DataFrame, outcomes: DataFrame, nos_lookup: DataFrame) -> DataFrame:
-    """Cases with a non-NULL outcome label and their model features."""
+def model_features(cases: DataFrame, nos_lookup: DataFrame, *also: str) -> DataFrame:
+    """The model's inputs for each case, and the further columns named in ``also``."""
     chapters = nos_lookup.select(F.col("nos").alias("nature_of_suit_numeric"), "chapter")
-    labelled = (cases.join(outcomes.where(F.col("win_bool").isNotNull())
-                           .select("case_id", F.col("win_bool").alias("label")), "case_id")
-                .join(chapters, "nature_of_suit_numeric", "left"))
     year = F.year("filing_date")
-    return labelled.select(
-        "case_id", "label", F.col("label").cast("double").alias("y"),
+    return cases.join(chapters, "nature_of_suit_numeric", "left").select(
+        "case_id", *also,
         F.coalesce(F.col("court_slug"), F.lit("?")).alias("court_slug"),
         F.coalesce(F.col("nature_of_suit_numeric").cast("string"), F.lit("?")).alias("nos"),
         F.coalesce(F.col("chapter"), F.lit("?")).alias("chapter"),
         F.coalesce(F.col("judge_id").cast("string"), F.lit("?")).alias("judge"),
         F.coalesce((year - 2000) / 10.0, F.lit(0.0)).cast("double").alias("filing_year_scaled"),
-        F.when(year.isNull(), 1.0).otherwise(0.0).alias("filing_year_missing"),
-        ((F.col("case_id") % HOLDOUT_MODULUS) == 0).alias("held_out"))
+        F.when(year.isNull(), 1.0).otherwise(0.0).alias("filing_year_missing"))
+
+
+def labelled_cases(cases: DataFrame, outcomes: DataFrame, nos_lookup: DataFrame) -> DataFrame:
+    """Cases with a non-NULL outcome label and their model features."""
+    labels = outcomes.where(F.col("win_bool").isNotNull()).select("case_id", F.col("win_bool").alias("label"))
+    return (model_features(cases.join(labels, "case_id"), nos_lookup, "label")
+            .withColumn("y", F.col("label").cast("double"))
+            .withColumn("held_out", (F.col("case_id") % HOLDOUT_MODULUS) == 0))
 
 
 def win_pipeline(reg: float = 0.02) -> Pipeline:
@@ -54,8 +58,13 @@ def train(data: DataFrame) -> PipelineModel:
 
 def score(model: PipelineModel, data: DataFrame) -> DataFrame:
     """``(case_id, label, score)`` for held-out cases."""
-    scored = model.transform(data.where(F.col("held_out")))
-    return scored.select("case_id", "label", vector_to_array("probability")[1].alias("score"))
+    return predict(model, data.where(F.col("held_out")), "label")
+
+
+def predict(model: PipelineModel, data: DataFrame, *also: str) -> DataFrame:
+    """``(case_id, ..., score)`` for all cases in ``data``; levels that training
+    never saw count as one level of their own."""
+    return model.transform(data).select("case_id", *also, vector_to_array("probability")[1].alias("score"))
 
 
 def save(spark, model: PipelineModel, path: str) -> None:

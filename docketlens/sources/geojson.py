@@ -1,7 +1,13 @@
-"""District boundaries as GeoJSON features, one feature per text line."""
+"""District boundaries as GeoJSON: our own files with a feature per line, and whole
+map files in the layouts that other tools export."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,3 +42,78 @@ def read_district_geojson(spark: SparkSession, path: str) -> DataFrame:
     return feat.select(F.col("f.properties.NAME").alias("district"),
                        F.col("f.geometry.type").alias("geometry_type"),
                        points.cast(schemas.POLYGONS).alias("polygons"))
+
+
+_POINTS = pa.list_(pa.list_(pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())]))))
+
+
+def _no_number(text: str):
+    raise ValueError(f"{text} is no JSON number")
+
+
+def _object(text: str, kind: str) -> dict[str, Any]:
+    """A JSON object of the given ``type``; anything else is a ValueError."""
+    found = json.loads(text, parse_constant=_no_number)
+    if not isinstance(found, dict) or found.get("type") != kind:
+        raise ValueError(f"no {kind}")
+    return found
+
+
+def features_of(body: str) -> list[Any]:
+    """The features of a map file: a collection, or a feature per line. Raises a
+    ValueError that says why a file is neither."""
+    try:
+        features = _object(body, "FeatureCollection").get("features")
+    except ValueError:
+        lines = [line for line in body.split("\n") if line.strip()]
+        if not lines:
+            raise ValueError("empty file") from None
+        features = [_object(line, "Feature") for line in lines]
+    if not isinstance(features, list):
+        raise ValueError("collection without a list of features")
+    return features
+
+
+def _field(value: Any, name: str) -> Any:
+    return value.get(name) if isinstance(value, dict) else None
+
+
+def _shape(feature: Any) -> tuple[str | None, list | None]:
+    """Geometry type and polygons, whatever else the feature holds."""
+    geometry = _field(feature, "geometry")
+    kind, parts = _field(geometry, "type"), _field(geometry, "coordinates")
+    if kind not in ("Polygon", "MultiPolygon") or parts is None:
+        return kind, None
+    polygons = [parts] if kind == "Polygon" else parts
+    return kind, [[[{"x": float(point[0]), "y": float(point[1])} for point in ring] for ring in polygon] for polygon in polygons]
+
+
+def _file_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per feature, or one with the ``reason`` for a file that can't be read."""
+    for batch in batches:
+        for number, body in zip(batch.column(0), batch.column(1)):
+            try:
+                features = features_of(body.as_py() or "")
+                rows = [(i, _field(_field(f, "properties"), "NAME"), *_shape(f), None) for i, f in enumerate(features, 1)]
+            except (ValueError, TypeError, LookupError, RecursionError) as error:
+                rows = [(None, None, None, None, str(error)[:200])]
+            position, district, kind, polygons, reason = zip(*rows) if rows else [[]] * 5
+            names = [None if name is None else name if isinstance(name, str) else json.dumps(name) for name in district]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([number.as_py()] * len(rows), pa.int64()), pa.array(position, pa.int32()), pa.array(names, pa.string()),
+                 pa.array(kind, pa.string()), pa.array(polygons, _POINTS), pa.array(reason, pa.string())],
+                ["file_id", "position", "district", "geometry_type", "polygons", "reason"])
+
+
+def read_map_files(files: DataFrame) -> DataFrame:
+    """The features of whole map files, given as (file_id, body).
+
+    Returns (file_id, position, district, geometry_type, polygons, reason), one row per
+    feature with its place in the file, and one row with only a ``reason`` per unreadable
+    file. Polygons and multipolygons have the same nesting; points keep their first two
+    numbers. Other geometries keep their type only. A file is read by one task, since its
+    layout shows only at its end, and its features are written feature by feature.
+    """
+    polygons = schemas.POLYGONS.simpleString()
+    return files.select("file_id", "body").mapInArrow(
+        _file_features, f"file_id long, position int, district string, geometry_type string, polygons {polygons}, reason string")

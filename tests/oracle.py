@@ -49,9 +49,16 @@ def rows_of_sql(tables_dir: str, sql: str) -> list[tuple]:
     return sorted((tuple(norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
+def alike(a, b) -> bool:
+    """Equal, with room for the last digit that ``norm`` keeps of a float."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(alike, a, b))
+    return a == b or isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-8)
+
+
 def assert_same(df, tables_dir: str, sql: str) -> None:
     got = rows_of_spark(df)
     want = rows_of_sql(tables_dir, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"{a} != {b}"
+        assert alike(a, b), f"{a} != {b}"

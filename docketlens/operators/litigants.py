@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketlens.functions.text import plain
+from docketlens.session import run_folder
+from docketlens.sources.versions import publish
 
 
 def common_form(name: str) -> str:
@@ -56,23 +58,36 @@ def litigant_profiles(parties: DataFrame, cases: DataFrame) -> DataFrame:
         F.min("first_filed").alias("first_filed"), F.max("last_filed").alias("last_filed"))
 
 
-def repeat_opponents(parties: DataFrame, cases: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """(plaintiff, defendant, cases, courts, decided, wins, first_filed, last_filed) of
-    every two names that oppose each other in at least two cases.
+def _meetings(seen: DataFrame) -> DataFrame:
+    """(plaintiff, defendant, case_id) of all that oppose each other more than once.
 
-    Only names that take the same side at least twice can do so, and most don't; these
-    are left out before sides are paired.
+    Two names that meet twice do so in a case that is the largest for neither. Pairing only
+    names that have a larger case ahead leaves little of the largest cases, where all would
+    otherwise be paired with all. The pairs found then look up all their cases, starting
+    from the name that has fewer.
     """
-    seen = appearances(parties, cases)
-    sides = []
+    sides, early, often = {}, {}, {}
     for side in ("plaintiff", "defendant"):
-        there = seen.where(side).select(F.col("litigant").alias(side), "case_id")
-        often = there.groupBy(side).agg(F.count("*").alias("times")).where("times > 1").select(side)
-        sides.append(there.join(often, side, "left_semi"))
-    meetings = sides[0].join(sides[1], "case_id").where("plaintiff <> defendant")
+        sides[side] = seen.where(side).select(F.col("litigant").alias(side), "case_id", F.struct("size", "case_id").alias("place"))
+        often[side] = sides[side].groupBy(side).agg(F.max("place").alias("last"), F.count("*").alias(f"{side}_cases")).where(F.col(f"{side}_cases") > 1)
+        early[side] = sides[side].join(often[side], side).where("place < last").drop("place", "last")
+    pairs = (early["plaintiff"].join(early["defendant"], "case_id").where("plaintiff <> defendant")
+             .select("plaintiff", "defendant", (F.col("plaintiff_cases") <= F.col("defendant_cases")).alias("by_plaintiff")).distinct())
+    found = []
+    for rule, first, second in (("by_plaintiff", "plaintiff", "defendant"), ("not by_plaintiff", "defendant", "plaintiff")):
+        found.append(pairs.where(rule).join(sides[first].drop("place"), first).join(sides[second].drop("place"), [second, "case_id"])
+                     .select("plaintiff", "defendant", "case_id"))
+    return found[0].union(found[1])
+
+
+def repeat_opponents(parties: DataFrame, cases: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """(plaintiff, defendant, cases, courts, decided, wins, first_filed, last_filed) of
+    every two names that oppose each other in at least two cases."""
+    seen = publish(appearances(parties, cases), run_folder(parties.sparkSession, "appearances"), "appearances")
+    sized = seen.join(seen.groupBy("case_id").agg(F.count("*").alias("size")), "case_id")
     results = outcomes.where("win_bool is not null").select("case_id", "win_bool")
     facts = cases.select("case_id", "court_slug", "filing_date").join(results, "case_id", "left")
-    return (meetings.join(facts, "case_id").groupBy("plaintiff", "defendant")
+    return (_meetings(sized).join(facts, "case_id").groupBy("plaintiff", "defendant")
             .agg(F.count("*").alias("cases"), F.count_distinct("court_slug").alias("courts"), F.count("win_bool").alias("decided"),
                  F.count_if("win_bool").alias("wins"), F.min("filing_date").alias("first_filed"), F.max("filing_date").alias("last_filed"))
             .where("cases > 1"))

@@ -101,20 +101,3 @@ def table_root(spark: SparkSession, tables_dir: str, name: str) -> str:
 
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
     return f"{shared_dir(spark)}/tables-{tag}/{name}"
-
-
-def list_files(spark: SparkSession, root: str, suffix: str = "") -> list[str]:
-    """Leaf files under ``root`` ending with ``suffix`` (hidden and marker
-    files skipped), listed through Hadoop's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    it = fs.listFiles(hpath, True)
-    while it.hasNext():
-        path = it.next().getPath()
-        name = path.getName()
-        if name.startswith(("_", ".")) or not name.endswith(suffix):
-            continue
-        found.append(path.toString())
-    return sorted(found)

@@ -1,108 +1,81 @@
 """Reading tidy docket files written by different writers.
 
-Older writers named the code column ``nos_code``, kept dates as ISO text,
-added or dropped columns, wrote files with no columns at all, and typed
-all-NULL columns as integers. Reading such files together with one schema
-fails or silently loses rows, so the files' footers are read first (in a
-distributed pass), files are grouped by footer schema, each group is read
-with its own schema and conformed to the tidy schema, and the groups are
-unioned.
+Older writers named the code column ``nos_code``, kept dates as ISO text, added or
+dropped columns, wrote files with no columns at all, and typed all-NULL columns as
+integers. One schema can't read such files together. Each file is small, being one
+court's fetch, so it is handed to a task whole; there its own footer tells how to read
+it, and every column the tidy schema knows comes out as text. Spark then types all rows
+alike. Files are read once, through whatever file system their path belongs to.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from docketlens import schemas
 from docketlens.functions.dates import iso_date
+from docketlens.session import run_folder
+from docketlens.sources.versions import publish
 
 RENAMES = {"nos_code": "nature_of_suit_numeric"}
+_FIELDS = [field.name for field in schemas.TIDY_WITH_SOURCE.fields]
 
 
-def footer_schemas(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``(path, columns)`` per file, with ``columns`` the footer's column
-    names and types as JSON, read by executors with pyarrow."""
-    def read_footers(batches):
-        import pandas as pd
-        import pyarrow.parquet as pq
+def _as_text(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    return (column.cast(pa.date32()) if pa.types.is_timestamp(column.type) else column).cast(pa.string())
 
-        for pdf in batches:
-            cols = []
-            for path in pdf["path"]:
-                local = path[len("file:"):] if path.startswith("file:") else path
-                schema = pq.read_schema(local)
-                cols.append(json.dumps([[f.name, str(f.type)] for f in schema]))
-            yield pd.DataFrame({"path": pdf["path"], "columns": cols})
 
-    listed = spark.createDataFrame([(p,) for p in paths], "path string")
-    n = max(1, min(len(paths), spark.sparkContext.defaultParallelism))
-    return listed.repartition(n).mapInPandas(read_footers, "path string, columns string")
+def _rows(content: bytes) -> tuple[pa.Table | None, str | None]:
+    """A file's known columns as text, or why it is skipped."""
+    try:
+        table = pq.ParquetFile(pa.BufferReader(content)).read()
+    except (pa.ArrowInvalid, OSError):
+        return None, "no Parquet file"
+    if not table.column_names:
+        return None, "no columns"
+    table = table.rename_columns([RENAMES.get(name, name) if RENAMES.get(name) not in table.column_names else name for name in table.column_names])
+    if "case_id" not in table.column_names:
+        return None, "no case_id column"
+    if table["case_id"].null_count == len(table):
+        return None, "case_id NULL in every row"
+    missing = pa.nulls(len(table), pa.string())
+    return pa.table({name: _as_text(table[name]) if name in table.column_names else missing for name in _FIELDS}), None
 
 
-def _conform(df: DataFrame) -> DataFrame:
-    present = {f.name: f.dataType for f in df.schema.fields}
-    for old, new in RENAMES.items():
-        if old in present and new not in present:
-            df = df.withColumnRenamed(old, new)
-            present[new] = present.pop(old)
-    cols, bad = [], [F.coalesce(F.col("bad_date"), F.lit(False))] if "bad_date" in present else []
-    for field in schemas.TIDY_WITH_SOURCE.fields:
-        name, target = field.name, field.dataType
-        if name in ("src_file", "bad_date"):
-            continue
-        if name not in present:
-            cols.append(F.lit(None).cast(target).alias(name))
-        elif isinstance(target, T.DateType) and isinstance(present[name], T.StringType):
-            parsed = iso_date(F.col(name))
-            bad.append(F.col(name).isNotNull() & parsed.isNull())
-            cols.append(parsed.alias(name))
-        elif isinstance(target, T.DateType) and not isinstance(present[name], (T.DateType, T.TimestampType)):
-            # An all-NULL column that an old writer stored as integers.
-            cols.append(F.lit(None).cast(target).alias(name))
-        else:
-            cols.append(F.col(name).try_cast(target).alias(name))
-    src = F.col("src_file") if "src_file" in present else F.col("_path")
-    flag = F.lit(False)
-    for b in bad:
-        flag = flag | b
-    return df.select(src.cast("string").alias("src_file"), *cols, flag.alias("bad_date"), "_path")
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch.column(0), batch.column(1)):
+            table, reason = _rows(content.as_py())
+            if table is None:
+                table = pa.table({name: pa.nulls(1, pa.string()) for name in _FIELDS})
+            for name, value in (("path", path.as_py()), ("reason", reason)):
+                table = table.append_column(name, pa.array([value] * len(table), pa.string()))
+            yield from table.to_batches()
 
 
-def read_tidy_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows of all usable files in the tidy schema, and ``(path, reason)``
-    for each skipped file (no columns, no case_id column, or no non-NULL
-    case_id)."""
-    footers = footer_schemas(spark, paths).collect()
-    groups: dict[str, list[str]] = {}
-    skipped = []
-    for row in footers:
-        names = [c[0] for c in json.loads(row["columns"])]
-        if not names:
-            skipped.append((row["path"], "no columns"))
-        elif "case_id" not in names:
-            skipped.append((row["path"], "no case_id column"))
-        else:
-            groups.setdefault(row["columns"], []).append(row["path"])
-    parts = []
-    for group_paths in groups.values():
-        df = spark.read.parquet(*group_paths).withColumn("_path", F.col("_metadata.file_path"))
-        parts.append(_conform(df))
-    out_schema = "src_file string, src_seq int, case_id bigint, url string, court_slug string, " \
-                 "docket_number string, filing_date date, closing_date date, nature_of_suit string, " \
-                 "nature_of_suit_numeric int, bad_date boolean"
-    skipped_df = spark.createDataFrame(skipped, "path string, reason string")
-    if not parts:
-        return spark.createDataFrame([], out_schema), skipped_df
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    no_ids = (rows.groupBy("_path").agg(F.count("case_id").alias("ids")).where(F.col("ids") == 0)
-              .select("_path"))
-    skipped_df = skipped_df.unionByName(no_ids.select(F.col("_path").alias("path"),
-                                                      F.lit("case_id NULL in every row").alias("reason")))
-    kept = rows.join(no_ids, "_path", "left_anti").drop("_path")
-    return kept, skipped_df
+def read_tidy_files(spark: SparkSession, root: str, stored: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of all usable Parquet files under ``root`` in the tidy schema, and
+    ``(path, reason)`` of each skipped file, which is also kept as the table
+    ``skipped_files`` in the folder ``stored``.
+
+    Date text that is no date gives NULL and sets ``bad_date``. Rows of a file without a
+    ``src_file`` column are named after its path.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+             .load(root).select("path", "content"))
+    found = publish(files.mapInArrow(_read, ", ".join(f"{name} string" for name in (*_FIELDS, "path", "reason"))), run_folder(spark, "tidy_files"), "rows")
+    kinds = {field.name: field.dataType for field in schemas.TIDY_WITH_SOURCE.fields}
+    dates = [name for name, kind in kinds.items() if kind.typeName() == "date"]
+    typed = {name: iso_date(F.col(name)) if name in dates else F.col(name).try_cast(kind) for name, kind in kinds.items()}
+    typed["src_file"] = F.coalesce("src_file", "path")
+    bad = F.coalesce(typed["bad_date"], F.lit(False))
+    for name in dates:
+        bad = bad | (F.col(name).isNotNull() & typed[name].isNull())
+    typed["bad_date"] = bad
+    rows = found.where("reason is null").select(*(column.alias(name) for name, column in typed.items()))
+    return rows, publish(found.where("reason is not null").select("path", "reason"), stored, "skipped_files")

@@ -60,21 +60,22 @@ FROM cases WHERE filing_date IS NOT NULL GROUP BY 1, 2
 """
 
 
-def stream_ingest_dockets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_dockets(spark: SparkSession, tables_dir: str, batch_bytes: int = 8 << 30) -> DataFrame:
     """Ingest landed docket lines batch by batch into a case store.
 
     Each micro-batch is transformed and loaded against the store as it
     stands; the batch id names the load, so a batch replayed after a crash
     replaces its own partial output instead of adding to it. A new case is
-    stored from its first valid version, whatever came before it.
+    stored from its first valid version, whatever came before it. A file with
+    a broken line stores nothing, also if that line comes batches later.
     """
     root = table_root(spark, tables_dir, "stream_case_store")
     store = CaseStore(spark, read_table(spark, tables_dir, "cases"), root)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        store.load(etl.transform_dockets(batch), load_id=f"batch-{batch_id:08d}", valid_first=True)
+        store.load_arrived(etl.transform_dockets(batch), etl.failed_files(batch), f"batch-{batch_id:08d}")
 
-    lines = _stream_of(spark, tables_dir, "docket_lines", schemas.DOCKET_LINES)
+    lines = _stream_of(spark, tables_dir, "docket_lines", schemas.DOCKET_LINES, batch_bytes)
     query = (lines.writeStream.option("checkpointLocation", f"{root}/_checkpoint")
              .foreachBatch(load).trigger(availableNow=True).start())
     query.awaitTermination()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -37,7 +38,8 @@ _SPELLED = re.compile(r"(?:\+\x20?)?\b(?:(?:%s)\b[\x20,.-]*){7,}" % "|".join(_DI
 _DIGIT = re.compile(r"[A-Za-z]+")
 _AT = r"(?:\x20?[\[({<]\x20?(?:at|@)\x20?[\])}>]\x20?|\x20+at\x20+|\x20*@\x20*)"
 _DOT = r"(?:\x20?[\[({<]\x20?(?:dot|\.)\x20?[\])}>]\x20?|\x20+dot\x20+|\.)"
-_WRITTEN = re.compile(rf"[A-Za-z0-9_%+-]+(?:{_DOT}[A-Za-z0-9_%+-]+)*{_AT}[A-Za-z0-9-]+(?:{_DOT}[A-Za-z0-9-]+)*{_DOT}[A-Za-z]{{2,}}\b", re.I)
+#: An address starts where its chain of words does, so a long one is gone through once.
+_WRITTEN = re.compile(rf"(?<![A-Za-z0-9_%+-])(?<![A-Za-z0-9_%+-]\.)[A-Za-z0-9_%+-]++(?:{_DOT}[A-Za-z0-9_%+-]++)*{_AT}[A-Za-z0-9-]+(?:{_DOT}[A-Za-z0-9-]+)*{_DOT}[A-Za-z]{{2,}}\b", re.I)
 _SIGNS = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})", re.I)
 #: Any disguised email has one of these; whether a match is one depends on its own signs.
 _HINT = re.compile(r"\bdot\b|[\[({<]\x20?(?:at|@|dot|\.)\x20?[\])}>]|\x20@|@\x20", re.I)
@@ -147,12 +149,13 @@ def undisguised(text: str) -> Traced | None:
 def find_spans(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
     """Plain spans by kind, and the disguised ones that don't touch them."""
     plain = {kind: list(find(text)) for kind, find in _FINDERS.items()}
+    touches = lambda span, others: (i := bisect_left(others, (span[1],))) and others[i - 1][1] > span[0]
     added: dict[str, list[Span]] = {kind: [] for kind in KINDS}
     if traced := undisguised(text):
         for kind, find in _FINDERS.items():
             for begin, end in find(traced.text):
                 span = traced.starts[begin], traced.ends[end - 1]
-                if all(span[1] <= a or b <= span[0] for a, b in plain[kind]):
+                if not touches(span, plain[kind]):
                     added[kind].append(span)
     return plain, added
 

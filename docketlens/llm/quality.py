@@ -117,11 +117,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                   training_rows: int = TRAINING_ROWS) -> DataFrame:
     """The probability that each document is of good quality.
 
-    Returns (doc_id, held_out, score, predicted), one row per input row.
+    Returns (doc_id, held_out, score, predicted, learned), one row per input row.
     ``labels`` has doc_id and quality (1 good, 0 bad); other values are ignored.
     The trees learn from at most ``training_rows`` labelled documents outside the
     held-out quarter, chosen by a hash of their ids. A null text is empty. With no
-    label to learn from all scores are 0.5 and ``predicted`` is null, with labels of
+    label to learn from all scores are 0.5 and ``learned`` is false, with labels of
     one kind the scores are it.
     """
     stats = stored(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -135,4 +135,4 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         trees = Trees(GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=BINS, stepSize=0.2, seed=SEED).fit(learn))
     scored = stats.mapInArrow(_scores(trees, 0.5 if low is None else low), "doc_id long, score double")
     return scored.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
-                         F.when(F.lit(low is not None), (F.col("score") >= ACCEPTED).cast("int")).alias("predicted"))
+                         (F.col("score") >= ACCEPTED).cast("int").alias("predicted"), F.lit(low is not None).alias("learned"))

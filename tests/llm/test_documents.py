@@ -111,6 +111,16 @@ def test_written_emails_count_by_their_own_signs():
     assert found("look at home.ann at firm dot nl") == ["home.ann at firm dot nl"]
 
 
+def test_time_grows_with_the_text_only():
+    from time import perf_counter
+    from docketlens.llm.personal_data import find_spans
+    long = ["QUJD" * 250_000, "a." * 500_000, "+1 " * 300_000, "ann@firm.example " * 60_000]
+    for text in long:
+        start = perf_counter()
+        plain, added = find_spans(text + " write to bob [at] firm [dot] nl")
+        assert perf_counter() - start < 20 and len(added["email"]) == 1 and len(plain["email"]) == text.count("@")
+
+
 def test_personal_data_of_odd_rows(spark):
     rows = personal_data.find_personal_data(frame(spark, [(1, None), (None, "a@b.c"), (2, "")])).collect()
     assert {(r.doc_id, r.n_email, r.spans) for r in rows} == {(1, 0, ""), (None, 1, "email:0:5"), (2, 0, "")}

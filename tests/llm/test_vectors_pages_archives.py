@@ -68,6 +68,35 @@ def test_articles_beside_the_body_do_not_replace_it():
     assert html_text.main_text(f"<form><p>Log in<article class='post comments-open'><p>{body}</article></form>") == body
 
 
+def test_ordinary_and_damaged_markup_keeps_its_text():
+    text = html_text.main_text
+    assert text("<p title=Don't>First<p>Second<p>It's here</p><p>last</p>") == "First\nSecond\nIt's here\nlast"
+    assert text("<nav>Home</nav><div class='job-search'><p>We look for a clerk.</div><p>Call us.") == "We look for a clerk.\nCall us."
+    assert text("<div class=search>Find</div><p>A longer story.") == "A longer story."
+    assert text('<a href="x>one</a> two <b title="y">three</b>') in ("three", 'two three', 'one two three') and text("a < b") == "a < b"
+    assert text("<p>Long comments follow.</p><div class=comments><p>" + "I disagree. " * 50 + "</div>") == "Long comments follow."
+
+
+def test_deep_and_long_pages_take_time_in_proportion():
+    from time import perf_counter
+    deep = "<div>" * 100_000 + "the end" + "</div>" * 100_000
+    table = "<table>" + "".join(f"<tr class=c{'abcdefg'[i % 7]}><td>{i}<td><p>x</table>"[:-8] for i in range(20_000)) + "</table>"
+    torn = '<p class="a>' + "<p class='b'>word " * 20_000
+    for source, piece in ((deep, "the end"), (table, "19999"), (torn, "word"), ("</p>" * 200_000 + "last", "last"), ("<a " * 50_000 + "x", "")):
+        start = perf_counter()
+        tree = html_text.page_tree(source)
+        assert html_text._match(tree, html_text._shape(tree), "", {}) >= 1 and piece in html_text.main_text(source)
+        assert perf_counter() - start < 20
+    assert html_text.main_text("<div>" * 300 + "<nav>" + "<div>" * 300 + "menu" + "</div>" * 300 + "</nav>text") == "text"
+
+
+def test_the_most_common_layout_makes_the_wrapper(spark):
+    story = "<body class=post-{0}><div class=a>Buy our paper</div><div class=b><p>The long story {0}</div></body>"
+    rows = [(0, "http://a.example/", ""), (1, "http://a.example/", "<p>Error</p>")] + [(i, "http://a.example/x", story.format(i)) for i in range(2, 12)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[5] == "The long story 5" and got[1] == "Error" and got[0] == ""
+
+
 def test_audit_names_exactly_the_damaged_records(spark):
     pages = spark.createDataFrame([(i, f"http://a.example/{i}", "é" * (i % 900)) for i in range(12_000)] + [(12_000, None, None)], "page_id long, url string, html string")
     original = fixity.warc_records(pages)

@@ -38,13 +38,23 @@ def test_vectors_with_a_shared_direction_keep_their_links(spark):
     assert _linked(spark, vectors).tolist() == linked.tolist()
 
 
-def test_cells_larger_than_a_block_are_compared_whole(spark):
+def test_runs_longer_than_a_window_are_compared_whole(spark):
     rng = np.random.default_rng(9)
     vectors = np.concatenate([rng.standard_normal((3000, 16)), rng.standard_normal(16) + rng.standard_normal((300, 16)) * 0.05])
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (unit @ unit.T >= 0.95).sum(axis=1) - 1
-    got = _linked(spark, vectors, cell=50, block=40)
+    got = _linked(spark, vectors, cell=50, window=40)
     assert (got <= linked).all() and got.sum() >= 0.995 * linked.sum()
+    assert _linked(spark, vectors, missed=0, window=100).tolist() == linked.tolist()
+
+
+def test_a_window_adds_a_row_per_vector_not_per_link(spark):
+    rng = np.random.default_rng(10)
+    vectors = rng.standard_normal(8) + rng.standard_normal((600, 8)) * 0.01
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, vector array<double>, copies long")
+    coded = rows.mapInArrow(embedding_dedup._codes(2, 3), "vec_id long, size int, codes array<int>, vector array<double>, copies long")
+    added = embedding_dedup._compared(coded, 3, 0.95, 50).groupBy("node").agg(F.count("*").alias("rows"), F.sum("others").alias("others")).collect()
+    assert {r.others for r in added} == {599} and max(r.rows for r in added) < 40
 
 
 def test_template_goes_and_content_stays(spark):

@@ -19,27 +19,32 @@ RECORDS_PER_ARCHIVE = 5000
 
 def warc_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
                  per_archive: int = RECORDS_PER_ARCHIVE) -> DataFrame:
-    """Pages as WARC response records: (archive, record_id, offset, length, record).
+    """Pages as WARC response records: (archive, record_id, record).
 
-    Archives hold ``per_archive`` consecutive ids each and their records lie one
-    after the other. A null address or page is empty; rows without an id are left out.
+    Archives hold ``per_archive`` consecutive ids each. A null address or page is
+    empty; rows without an id are left out.
     """
     body = F.encode(F.coalesce(F.col(html_col), F.lit("")), "utf-8")
     head = F.concat(F.lit("WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:"), F.col(id_col).cast("string"),
                     F.lit(">\r\nWARC-Target-URI: "), F.coalesce(F.col(url_col), F.lit("")),
                     F.lit("\r\nContent-Length: "), F.octet_length(body).cast("string"), F.lit("\r\n\r\n"))
-    records = pages.where(F.col(id_col).isNotNull()).select(
+    return pages.where(F.col(id_col).isNotNull()).select(
         F.floor(F.col(id_col) / per_archive).alias("archive"), F.col(id_col).cast("long").alias("record_id"),
         F.concat(F.encode(head, "utf-8"), body, F.encode(F.lit("\r\n\r\n"), "utf-8")).alias("record"))
-    before = Window.partitionBy("archive").orderBy("record_id", F.xxhash64("record")).rowsBetween(Window.unboundedPreceding, -1)
-    length = F.octet_length("record").cast("long")
-    return records.withColumn("length", length).select(
-        "archive", "record_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"), "length", "record")
 
 
 def record_hashes(records: DataFrame) -> DataFrame:
-    """The leaves: (archive, offset, length, record_id, digest)."""
-    return records.select("archive", "offset", "length", "record_id", F.sha2(F.coalesce("record", F.lit(b"")), 256).alias("digest"))
+    """The leaves: (archive, record_id, copy, offset, length, digest).
+
+    Records lie one after the other by id; equal ids are told apart by ``copy``. Records
+    are hashed where they are read, and only hashes and lengths are put in order.
+    """
+    record = F.coalesce("record", F.lit(b""))
+    leaves = records.select("archive", "record_id", F.octet_length(record).cast("long").alias("length"), F.sha2(record, 256).alias("digest"))
+    in_archive = Window.partitionBy("archive").orderBy("record_id", "digest")
+    before = F.sum("length").over(in_archive.rowsBetween(Window.unboundedPreceding, -1))
+    copy = F.row_number().over(in_archive) - F.rank().over(Window.partitionBy("archive").orderBy("record_id"))
+    return leaves.select("archive", "record_id", copy.alias("copy"), F.coalesce(before, F.lit(0)).alias("offset"), "length", "digest")
 
 
 def _ranges(children: DataFrame, place, level: int) -> DataFrame:
@@ -65,10 +70,12 @@ def merkle_tree(leaves: DataFrame) -> DataFrame:
 def damaged_records(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records in which a replica differs from the original.
 
-    Both have (archive, record_id, offset, length, record). Returns (archive, offset,
-    record_id, state, length, replica_length) with state ``changed``, ``missing`` or
-    ``extra``, one row per damaged offset and record. A null record is empty; an
-    archive that only one side has is wholly missing or extra.
+    Both have (archive, record_id, record). Returns (archive, record_id, state, offset,
+    length, replica_offset, replica_length) with state ``changed``, ``missing`` or
+    ``extra``, one row per damaged record. A record of another length moves all that
+    follow it in its archive: their ranges are opened, but records that only moved are
+    whole and give no row. A null record is empty; an archive that only one side has is
+    wholly missing or extra.
     """
     leaves = [stored(record_hashes(side), "leaves") for side in (original, replica)]
     ours, theirs = (merkle_tree(side) for side in leaves)
@@ -82,7 +89,7 @@ def damaged_records(original: DataFrame, replica: DataFrame) -> DataFrame:
         differ = a.join(b, ["archive", "place"], "full").where(~F.col("ours").eqNullSafe(F.col("theirs")))
         open_ranges = stored(differ.select("archive", F.col("place").alias("above")), "differing-ranges")
     a, b = (side.withColumn("above", F.shiftright("offset", LEAF_BITS)).join(open_ranges, ["archive", "above"], "left_semi").drop("above") for side in leaves)
-    b = b.select("archive", "offset", "record_id", F.col("length").alias("replica_length"), F.col("digest").alias("replica_digest"))
+    b = b.select("archive", "record_id", "copy", *(F.col(name).alias(f"replica_{name}") for name in ("offset", "length", "digest")))
     state = F.when(F.col("digest").isNull(), "extra").when(F.col("replica_digest").isNull(), "missing").otherwise("changed")
-    return (a.join(b, ["archive", "offset", "record_id"], "full").where(~F.col("digest").eqNullSafe(F.col("replica_digest")))
-            .select("archive", "offset", "record_id", state.alias("state"), "length", "replica_length"))
+    return (a.join(b, ["archive", "record_id", "copy"], "full").where(~F.col("digest").eqNullSafe(F.col("replica_digest")))
+            .select("archive", "record_id", state.alias("state"), "offset", "length", "replica_offset", "replica_length"))

@@ -113,4 +113,8 @@ def test_audit_names_exactly_the_damaged_records(spark):
     assert fixity.damaged_records(original, original).count() == 0
     replica = original.where("record_id <> 77").withColumn("record", F.when(F.col("record_id") == 6001, F.lit(b"x")).otherwise(F.col("record")))
     assert {(r.record_id, r.state) for r in fixity.damaged_records(original, replica).collect()} == {(77, "missing"), (6001, "changed")}
+    shorter = original.withColumn("record", F.when(F.col("record_id") == 40, F.lit(b"cut")).otherwise(F.col("record")))
+    assert [(r.record_id, r.state, r.replica_length) for r in fixity.damaged_records(original, shorter).collect()] == [(40, "changed", 3)]
+    twice = original.union(original.where("record_id = 5"))
+    assert [(r.record_id, r.state) for r in fixity.damaged_records(original, twice).collect()] == [(5, "extra")]
     assert {r.state for r in fixity.damaged_records(original.limit(0), original.limit(3)).collect()} == {"extra"}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketlens.modeling import win_model
+from docketlens.modeling import entry_categories, win_model
 from docketlens.modeling.features import build_features as features_of
 from docketlens.session import table_root
 from docketlens.sources.tables import read_table
@@ -49,6 +49,11 @@ def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(features_of(*tables), stored_tables(spark, tables_dir), "features")
 
 
+def fill_entry_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category of each docket entry as delivered, and as its description reads."""
+    return entry_categories.fill_entry_categories(read_table(spark, tables_dir, "filings"))
+
+
 FEATURES_SQL = """
 WITH s AS (SELECT case_id, COUNT(DISTINCT party_id) FILTER (WHERE lower(trim(role)) = 'plaintiff') AS plaintiffs,
                   COUNT(DISTINCT party_id) FILTER (WHERE lower(trim(role)) = 'defendant') AS defendants,

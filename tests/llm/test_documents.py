@@ -83,6 +83,17 @@ def test_a_question_with_other_values_is_found(spark):
     assert decontamination.find_contamination(docs.limit(0), items.limit(0)).count() == 0
 
 
+def test_names_of_several_words_stand_for_one(spark):
+    ask = "If {0} has 12 apples and buys 5 more at the old market how many apples does {0} have in total"
+    items = spark.createDataFrame([(1, ask.format("Ann")), (2, ask.format("Eva Maria Lund").replace("apples", "pears").replace("old", "new"))], "item_id long, text string")
+    docs = frame(spark, [(1, ask.format("Mary Jane")), (2, ask.format("Bo").replace("apples", "pears").replace("old", "new")),
+                         (3, "If Mary Jane has 12 apples and buys 5 more at the old market how many apples does Mary Ellen have in total")])
+    short = spark.createDataFrame([(5, "Does Ann Lee own 3 of the red boats here")], "item_id long, text string")
+    pairs = lambda docs, items: {(r.doc_id, r.item_id, r.verbatim) for r in decontamination.find_contamination(docs, items).collect()}
+    assert pairs(docs, items) == {(1, 1, False), (2, 2, False)}
+    assert pairs(frame(spark, [(1, "They asked Does Ann Lee own 3 of the red boats here or not")]), short) == {(1, 5, True)}
+
+
 def test_exact_copies_are_found_whatever_their_words(spark):
     questions = ["What is the capital of France?", "Who wrote the novel Pride and Prejudice in 1813?",
                  "Compute 12 + 7 + 9 + 15 + 22 + 31 + 4 and then divide it by 5",

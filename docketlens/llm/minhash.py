@@ -26,7 +26,10 @@ from docketlens.llm.words import Hasher, Texts, find_words, mix, signed, text_bl
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
+#: Documents and shingles that a block has of each side, on average; the work table
+#: of a block takes their product on the outside, 32 MB.
 OUTSIDE_BLOCK, MEMBER_BLOCK = 128, 1024
+OUTSIDE_SHINGLES, MEMBER_SHINGLES = 1 << 18, 1 << 22
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -152,13 +155,13 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _support(multisets: DataFrame, similarity: float) -> DataFrame:
-    """(doc_id, support) of the documents that can have a link at all: at least
+    """(doc_id, support, size) of the documents that can have a link at all: at least
     ``similarity`` of their shingles also occur in another candidate. Support is
-    the mean number of candidates that share a shingle."""
+    the mean number of candidates that share a shingle, and size counts shingles."""
     occurrences = multisets.mapInArrow(_occurrences, "doc_id long, member int")
     shared = occurrences.groupBy("member").agg(F.count("*").alias("n")).where("n > 1")
     return (occurrences.join(shared, "member", "left").select("doc_id", F.coalesce("n", F.lit(1)).alias("n"))
-            .groupBy("doc_id").agg(F.avg("n").alias("support"), F.avg((F.col("n") > 1).cast("int")).alias("shared"))
+            .groupBy("doc_id").agg(F.avg("n").alias("support"), F.count("*").alias("size"), F.avg((F.col("n") > 1).cast("int")).alias("shared"))
             .where(F.col("shared") >= similarity).drop("shared"))
 
 
@@ -173,15 +176,15 @@ def _crossing(similarity: float):
         bags = [np.frombuffer(m.as_buffer(), np.uint32) for m in rows["members"]]
         few, many = np.flatnonzero(outside), np.flatnonzero(~outside)
         known = np.unique(np.concatenate([bags[i] for i in few])) if len(few) else np.zeros(0, np.uint32)
-        holds = np.zeros((len(known) + 1, len(few)), dtype=np.int32)
+        holds = np.zeros((len(known) + 1, len(few)), dtype=bool)
         for column, i in enumerate(few):
-            holds[np.searchsorted(known, bags[i]), column] = 1
+            holds[np.searchsorted(known, bags[i]), column] = True
+        padded = np.append(known, np.uint32(0))
         sizes = np.array([len(bags[i]) for i in few])
         found = set()
         for i in many:
             at = np.searchsorted(known, bags[i])
-            at[np.append(known, 0)[at] != bags[i]] = len(known)
-            common = holds[at].sum(axis=0)
+            common = holds[at[padded[at] == bags[i]]].sum(axis=0)
             for j in few[common >= similarity * (sizes + len(bags[i]) - common)]:
                 if root[i] != root[j]:
                     found.add((root[i], doc_id[j]))
@@ -192,16 +195,20 @@ def _crossing(similarity: float):
 
 def _outside_links(groups: DataFrame, roots: DataFrame, multisets: DataFrame, similarity: float) -> DataFrame:
     """Links of the documents that are outside their band group's main component
-    with all of the group, found in blocks of bounded size."""
+    with all of the group, found in blocks of bounded size. Long documents make
+    more blocks of fewer documents each."""
     own = roots.select(F.col("node").alias("doc_id"), "root")
     lead = roots.select(F.col("node").alias("leader"), F.col("root").alias("main"))
     members = (groups.join(own, "doc_id", "left").join(lead, "leader", "left")
-               .select("band", "key", "doc_id", F.coalesce("root", "doc_id").alias("root"), F.coalesce("main", "leader").alias("main"))
+               .select("band", "key", "doc_id", "size", F.coalesce("root", "doc_id").alias("root"), F.coalesce("main", "leader").alias("main"))
                .withColumn("outside", F.col("root") != F.col("main")))
+    blocks = lambda docs, shingles, most, most_shingles: F.ceil(F.greatest(docs / most, shingles / most_shingles))
+    outside = F.col("outside").cast("int")
     sizes = (members.groupBy("band", "key")
-             .agg(F.ceil(F.sum(F.col("outside").cast("int")) / OUTSIDE_BLOCK).alias("few"), F.ceil(F.count("*") / MEMBER_BLOCK).alias("many"))
+             .agg(blocks(F.sum(outside), F.sum(outside * F.col("size")), OUTSIDE_BLOCK, OUTSIDE_SHINGLES).alias("few"),
+                  blocks(F.count("*"), F.sum("size"), MEMBER_BLOCK, MEMBER_SHINGLES).alias("many"))
              .where("few > 0"))
-    members = members.join(sizes, ["band", "key"]).drop("main")
+    members = members.join(sizes, ["band", "key"]).drop("main", "size")
     place = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     few = members.where("outside").select("band", "key", "doc_id", "root", "outside", place("few").alias("x"), every("many").alias("y"))
@@ -238,7 +245,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linkable = candidates.join(support, "doc_id")
     leaders = (linkable.groupBy("band", "key").agg(F.count("*").alias("n"), F.max(F.struct("support", "doc_id")).alias("top"))
                .where("n > 1").select("band", "key", F.col("top.doc_id").alias("leader")))
-    groups = stored(linkable.join(leaders, ["band", "key"]).select("band", "key", "doc_id", "leader"), "band-groups")
+    groups = stored(linkable.join(leaders, ["band", "key"]).select("band", "key", "doc_id", "size", "leader"), "band-groups")
     pairs = groups.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = stored(
         pairs.join(multisets.select(F.col("doc_id").alias("a"), F.col("members").alias("left")), "a")

@@ -171,3 +171,22 @@ def test_without_usable_labels_all_documents_stay(spark, tmp_path):
     spark.createDataFrame([(99, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     docs = frame(spark, [(1, "some words"), (2, None)])
     assert corpus_pipeline.drop_poor_documents(spark, docs, str(tmp_path)).count() == 2
+
+
+def test_blocks_of_long_documents_lose_no_link(spark, monkeypatch):
+    rng = random.Random(4)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+    # A chain of texts, each like its neighbours but unlike the ends, beside other texts.
+    rows = [" ".join([f"new{i}-{k}" for k in range(18 * i)] + base[18 * i:]) for i in range(12)]
+    rows += [" ".join(f"w{rng.randrange(10**6)}" for _ in range(300)) for _ in range(5)]
+    bags = [{tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for t in rows]
+    groups = list(range(len(rows)))
+    for i, a in enumerate(bags):
+        for j, b in enumerate(bags[:i]):
+            if len(a & b) >= 0.8 * len(a | b):
+                old, new = max(groups[i], groups[j]), min(groups[i], groups[j])
+                groups = [new if g == old else g for g in groups]
+    monkeypatch.setattr(minhash, "OUTSIDE_SHINGLES", 500)
+    monkeypatch.setattr(minhash, "MEMBER_SHINGLES", 900)
+    got = {r.doc_id: r.group_id for r in minhash.near_duplicates(frame(spark, list(enumerate(rows)))).collect()}
+    assert len(set(groups)) < len(rows) and got == dict(enumerate(groups))

@@ -13,6 +13,9 @@ from docketlens.functions.text import plain
 from docketlens.session import run_folder
 from docketlens.sources.versions import publish
 
+#: Names of each side are dealt over so many buckets; a task pairs one bucket with another.
+BUCKETS = 16
+
 
 def common_form(name: str) -> str:
     """Composed, lower-case and with single spaces."""
@@ -58,36 +61,65 @@ def litigant_profiles(parties: DataFrame, cases: DataFrame) -> DataFrame:
         F.min("first_filed").alias("first_filed"), F.max("last_filed").alias("last_filed"))
 
 
+def _bucket(name: str) -> F.Column:
+    return F.pmod(F.xxhash64(name), F.lit(BUCKETS)).alias(f"{name}_bucket")
+
+
+def _opponents(lists: DataFrame) -> DataFrame:
+    """Every plaintiff of a case's list beside every defendant of it. Lists are dealt by
+    their buckets, so all rows of a pair are made in one task, which can combine them at once."""
+    dealt = lists.repartition(BUCKETS**2, "plaintiff_bucket", "defendant_bucket")
+    return (dealt.withColumn("plaintiff", F.explode("plaintiffs")).drop("plaintiffs")
+            .withColumn("defendant", F.explode("defendants")).drop("defendants").where("plaintiff <> defendant"))
+
+
 def _meetings(seen: DataFrame) -> DataFrame:
-    """(plaintiff, defendant, case_id) of all that oppose each other more than once.
+    """(case_id, plaintiff_bucket, defendant_bucket, plaintiffs, defendants): lists in which
+    all that oppose each other more than once stand together once for each of their cases.
 
-    Two names that meet twice do so in a case that is the largest for neither. Pairing only
+    Two names that meet twice do so in a case that is the largest for neither. Listing only
     names that have a larger case ahead leaves little of the largest cases, where all would
-    otherwise be paired with all. The pairs found then look up all their cases, starting
-    from the name that has fewer.
+    otherwise be paired with all. The pairs found there can meet in two more cases, the
+    largest one of either name, and are looked up in these.
     """
-    sides, early, often = {}, {}, {}
+    spark = seen.sparkSession
+    sides, last, lists = {}, {}, {}
     for side in ("plaintiff", "defendant"):
         sides[side] = seen.where(side).select(F.col("litigant").alias(side), "case_id", F.struct("size", "case_id").alias("place"))
-        often[side] = sides[side].groupBy(side).agg(F.max("place").alias("last"), F.count("*").alias(f"{side}_cases")).where(F.col(f"{side}_cases") > 1)
-        early[side] = sides[side].join(often[side], side).where("place < last").drop("place", "last")
-    pairs = (early["plaintiff"].join(early["defendant"], "case_id").where("plaintiff <> defendant")
-             .select("plaintiff", "defendant", (F.col("plaintiff_cases") <= F.col("defendant_cases")).alias("by_plaintiff")).distinct())
-    found = []
-    for rule, first, second in (("by_plaintiff", "plaintiff", "defendant"), ("not by_plaintiff", "defendant", "plaintiff")):
-        found.append(pairs.where(rule).join(sides[first].drop("place"), first).join(sides[second].drop("place"), [second, "case_id"])
-                     .select("plaintiff", "defendant", "case_id"))
-    return found[0].union(found[1])
+        last[side] = sides[side].groupBy(side).agg(F.max("place").alias("last"), F.count("*").alias("n")).where("n > 1").drop("n")
+        lists[side] = (sides[side].join(last[side], side).where("place < last").groupBy("case_id", _bucket(side))
+                       .agg(F.collect_list(side).alias(f"{side}s")))
+    early = publish(lists["plaintiff"].join(lists["defendant"], "case_id"), run_folder(spark, "opponents"), "lists")
+    pairs = publish(_opponents(early).groupBy("plaintiff_bucket", "defendant_bucket", "plaintiff", "defendant").agg(F.lit(1).alias("found")),
+                    run_folder(spark, "opponents"), "pairs").select("plaintiff", "defendant")
+    late = [pairs.join(last[one].select(one, F.col("last.case_id").alias("case_id")), one)
+            .join(sides[other].select(other, "case_id"), [other, "case_id"]).select("case_id", "plaintiff", "defendant")
+            for one, other in (("plaintiff", "defendant"), ("defendant", "plaintiff"))]
+    late = late[0].union(late[1]).distinct()
+    return early.unionByName(late.select("case_id", _bucket("plaintiff"), _bucket("defendant"),
+                                         F.array("plaintiff").alias("plaintiffs"), F.array("defendant").alias("defendants")))
 
 
 def repeat_opponents(parties: DataFrame, cases: DataFrame, outcomes: DataFrame) -> DataFrame:
     """(plaintiff, defendant, cases, courts, decided, wins, first_filed, last_filed) of
     every two names that oppose each other in at least two cases."""
-    seen = publish(appearances(parties, cases), run_folder(parties.sparkSession, "appearances"), "appearances")
+    spark = parties.sparkSession
+    named = publish(appearances(parties, cases), run_folder(spark, "appearances"), "appearances")
+    # Pairs are many more than names, so names are numbers until the end.
+    names = publish(named.select("litigant").distinct().withColumn("number", F.monotonically_increasing_id()), run_folder(spark, "litigants"), "names")
+    seen = named.join(names, "litigant").drop("litigant").withColumnRenamed("number", "litigant")
     sized = seen.join(seen.groupBy("case_id").agg(F.count("*").alias("size")), "case_id")
     results = outcomes.where("win_bool is not null").select("case_id", "win_bool")
     facts = cases.select("case_id", "court_slug", "filing_date").join(results, "case_id", "left")
-    return (_meetings(sized).join(facts, "case_id").groupBy("plaintiff", "defendant")
-            .agg(F.count("*").alias("cases"), F.count_distinct("court_slug").alias("courts"), F.count("win_bool").alias("decided"),
-                 F.count_if("win_bool").alias("wins"), F.min("filing_date").alias("first_filed"), F.max("filing_date").alias("last_filed"))
-            .where("cases > 1"))
+    pair = ["plaintiff_bucket", "defendant_bucket", "plaintiff", "defendant"]
+    per_court = (_opponents(_meetings(sized).join(facts, "case_id")).groupBy(*pair, "court_slug")
+                 .agg(F.count("*").alias("cases"), F.count("win_bool").alias("decided"), F.count_if("win_bool").alias("wins"),
+                      F.min("filing_date").alias("first_filed"), F.max("filing_date").alias("last_filed")))
+    found = (per_court.groupBy(*pair)
+             .agg(F.sum("cases").alias("cases"), F.count("court_slug").alias("courts"), F.sum("decided").alias("decided"), F.sum("wins").alias("wins"),
+                  F.min("first_filed").alias("first_filed"), F.max("last_filed").alias("last_filed"))
+             .where("cases > 1").drop("plaintiff_bucket", "defendant_bucket"))
+    for side in ("plaintiff", "defendant"):
+        found = found.join(names.select(F.col("number").alias(side), F.col("litigant").alias(f"{side}_name")), side).drop(side)
+    return found.select(F.col("plaintiff_name").alias("plaintiff"), F.col("defendant_name").alias("defendant"),
+                        "cases", "courts", "decided", "wins", "first_filed", "last_filed")

@@ -90,3 +90,16 @@ def test_undecided_cases_score_like_equal_held_out_ones(spark, sf0001):
     cases, outcomes = read_table(spark, sf0001, "cases"), read_table(spark, sf0001, "outcomes")
     assert scored.count() == cases.join(outcomes.where("win_bool is not null"), "case_id", "left_anti").count()
     assert scored.where("score is null or score < 0 or score > 1").count() == 0
+
+
+def test_opponents_of_many_cases_are_not_listed_by_case(spark, monkeypatch):
+    # Invented names: 30 on each side meet in all of 40 cases, so 900 pairs have 36,000 meetings.
+    cases = _cases(spark, [(i, "c", None, None, None) for i in range(40)])
+    parties = spark.range(40 * 60).selectExpr("id AS party_id", "id div 60 AS case_id", "concat('name ', id % 60) AS name", "'person' AS party_type",
+                                              "if(id % 60 < 30, 'plaintiff', 'defendant') AS role")
+    outcomes = spark.createDataFrame([(1, True)], "case_id long, win_bool boolean")
+    written, publish = [], litigants.publish
+    monkeypatch.setattr(litigants, "publish", lambda *given: written.append(publish(*given)) or written[-1])
+    got = litigants.repeat_opponents(parties, cases, outcomes)
+    assert {tuple(row)[2:6] for row in got.collect()} == {(40, 1, 1, 1)} and got.count() == 900
+    assert len(written) > 1 and max(table.count() for table in written) < 36_000 / 2

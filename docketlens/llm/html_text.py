@@ -14,11 +14,13 @@ import hashlib
 import html
 import json
 import re
-from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
+from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +33,6 @@ CONSTANT_PAGES = 3
 DEEPEST = 150
 #: Rows, cards and the like in a longer run of equal build are one node.
 LONGEST_RUN = 12
-#: Where two nodes have more pairs of children than this, children pair in order only.
-MOST_PAIRS = 40_000
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[A-Za-z][A-Za-z0-9:-]*)(?P<rest>(?:[^<>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>|<[!?][^>]*>|(?P<text>[^<]+|<)", re.S)
 _RAW = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "textarea", "title", "noscript", "template")}
@@ -158,7 +158,7 @@ def _folded(node: Node) -> Node:
             _merged(kids[-1], kid)
         else:
             kids.append(kid)
-    return Node(node.label, node.aside, node.maybe, kids, node.blocks, hash((node.label, *(kid.build for kid in kids))))
+    return Node(node.label, node.aside, node.maybe, kids, node.blocks, _build(node.label, kids))
 
 
 def page_tree(source: str | None) -> Node:
@@ -169,47 +169,91 @@ def _shape(node: Node) -> list:
     return [node.label, [_shape(kid) for kid in node.kids]]
 
 
+def _build(label: str, kids: list[Node]) -> int:
+    return hash((label, *(kid.build for kid in kids)))
+
+
+def _from_shape(shape: list) -> Node:
+    kids = [_from_shape(kid) for kid in shape[1]]
+    return Node(shape[0], kids=kids, build=_build(shape[0], kids))
+
+
+class Wrappers:
+    """The trees of hosts' shapes, and what is known of matches with them. Pages of one
+    host have most of their builds in common, so those read together share it."""
+
+    def __init__(self) -> None:
+        self.trees: dict[str, Node] = {}
+        self.known: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
+
+    def pairs(self, page: Node, shape: str) -> dict[int, str]:
+        """The path in ``shape`` of each node of the page that matches one there."""
+        if shape not in self.trees:
+            self.trees[shape] = _from_shape(json.loads(shape))
+        pairs: dict[int, str] = {}
+        _note(page, self.trees[shape], "", pairs, self.known)
+        return pairs
+
+
+def _aligned(rows: list[int], columns: list[int], sizes: np.ndarray) -> list[tuple[int, int]]:
+    """The pairs, in order and without crossing, whose sizes have the largest sum;
+    ``sizes`` has one for each two kinds. Sums are kept for some rows only and made again
+    for those between, so memory stays small for the longest lists."""
+    kinds, j, step = np.array(columns), len(columns), isqrt(len(rows)) + 1
+
+    def after(best: np.ndarray, kind: int) -> np.ndarray:
+        paired = best.copy()
+        np.maximum(best[1:], best[:-1] + sizes[kind][kinds], out=paired[1:])
+        return np.maximum.accumulate(paired)
+
+    best, kept, pairs = np.zeros(j + 1, dtype=np.int64), [], []
+    for i, kind in enumerate(rows):
+        if i % step == 0:
+            kept.append(best)
+        best = after(best, kind)
+    for first in reversed(range(0, len(rows), step)):
+        bests = list(accumulate(rows[first:first + step], after, initial=kept.pop()))
+        i = len(bests) - 1
+        while i and j:
+            if bests[i][j] == bests[i - 1][j]:
+                i -= 1
+            elif bests[i][j] == bests[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                pairs.append((first + i, j))
+    return pairs
+
+
+def _alignment(node: Node, other: Node, known: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]]) -> tuple[int, list[tuple[int, int]]]:
+    """Size of the largest match of two trees with equal roots, and the places of the
+    children that it pairs. Trees of the same two builds are compared once."""
+    if (key := (node.build, other.build)) not in known:
+        rows, columns = node.kids, other.kids
+        same = next((i for i, (kid, twin) in enumerate(zip(rows, columns)) if kid.build != twin.build), min(len(rows), len(columns)))
+        pairs = [(i, i) for i in range(same)]
+        if same < min(len(rows), len(columns)):
+            left, right = ({kid.build: kid for kid in kids[same:]} for kids in (rows, columns))
+            sizes = np.array([[_alignment(kid, twin, known)[0] if kid.label == twin.label else 0 for twin in right.values()] for kid in left.values()])
+            numbers = [{build: number for number, build in enumerate(kinds)} for kinds in (left, right)]
+            rest = _aligned(*([number[kid.build] for kid in kids[same:]] for number, kids in zip(numbers, (rows, columns))), sizes)
+            pairs += [(same + i, same + j) for i, j in rest]
+        known[key] = 1 + sum([_alignment(rows[i], columns[j], known)[0] for i, j in pairs]), pairs
+    return known[key]
+
+
+def _note(node: Node, other: Node, path: str, pairs: dict[int, str], known: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]]) -> int:
+    pairs[id(node)] = path
+    size, places = _alignment(node, other, known)
+    for i, j in places:
+        _note(node.kids[i], other.kids[j], f"{path}/{j}", pairs, known)
+    return size
+
+
 def _match(node: Node, shape: list, path: str, pairs: dict[int, str]) -> int:
     """Size of the largest match of two trees with equal roots; ``pairs`` gets the
     path in ``shape`` of each matched node."""
-    rows, columns = node.kids, shape[1]
-    pairs[id(node)] = path
-    if len(rows) * len(columns) > MOST_PAIRS:
-        return 1 + _match_in_order(rows, columns, path, pairs)
-    best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
-    inner: dict[tuple[int, int], tuple[int, dict[int, str]]] = {}
-    for i, kid in enumerate(rows):
-        for j, other in enumerate(columns):
-            here = 0
-            if kid.label == other[0]:
-                found: dict[int, str] = {}
-                here = _match(kid, other, f"{path}/{j}", found)
-                inner[i, j] = here, found
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + here)
-    i, j = len(rows), len(columns)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs |= inner[i, j][1]
-    return 1 + best[-1][-1]
-
-
-def _match_in_order(rows: list[Node], columns: list, path: str, pairs: dict[int, str]) -> int:
-    """Match each child with the next one of its label that is left."""
-    places: dict[str, list[int]] = {}
-    for j, other in enumerate(columns):
-        places.setdefault(other[0], []).append(j)
-    at, size = -1, 0
-    for kid in rows:
-        here = places.get(kid.label, [])
-        if (i := bisect_right(here, at)) < len(here):
-            at = here[i]
-            size += _match(kid, columns[at], f"{path}/{at}", pairs)
-    return size
+    return _note(node, _from_shape(shape), path, pairs, {})
 
 
 def _nodes(node: Node) -> Iterator[Node]:
@@ -237,10 +281,10 @@ def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(host, entry, content): the aligned text nodes of each page, and the
     page's longest text, by which copies of a page are told from different ones."""
     for batch in batches:
-        rows = []
+        rows, wrappers = [], Wrappers()
         for host, source, shape in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            tree, pairs = page_tree(source), {}
-            _match(tree, json.loads(shape), "", pairs)
+            tree = page_tree(source)
+            pairs = wrappers.pairs(tree, shape)
             content = max(map(_text_of, _nodes(tree)), key=len)
             rows += [(host, _entry(pairs[id(node)], _text_of(node)), content) for node in _nodes(tree) if node.blocks and id(node) in pairs]
         columns = zip(*rows) if rows else [[]] * 3
@@ -280,15 +324,14 @@ def _size(blocks: set[tuple[int, str]]) -> int:
     return sum(len(text) for _, text in blocks)
 
 
-def main_text(source: str | None, shape: str | None = None, template: list[str] | None = None) -> str:
+def main_text(source: str | None, shape: str | None = None, template: list[str] | None = None, wrappers: Wrappers | None = None) -> str:
     """The page's content blocks, one per line. Articles and main elements are the
     only content if the largest has at least as much text as all that is outside of
     them. Those inside a comment section, sidebar or form count only if one has more
     text than the rest of the page, as where a form wraps the whole page. The same goes
     for a part with a doubtful name, such as 'job-search'."""
-    tree, pairs = page_tree(source), {}
-    if template:
-        _match(tree, json.loads(shape), "", pairs)
+    tree = page_tree(source)
+    pairs = (wrappers or Wrappers()).pairs(tree, shape) if template else {}
     found = lambda node: set(_content(node, set(template or ()), pairs))
     tops = [(found(top), inside) for top, inside in _tops(tree)]
     tops += [(set(_content(part, set(template or ()), pairs, True)), True) for part in _doubtful(tree)]
@@ -303,7 +346,8 @@ def main_text(source: str | None, shape: str | None = None, template: list[str]
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [main_text(*row) for row in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))]
+        wrappers = Wrappers()
+        texts = [main_text(*row, wrappers) for row in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 

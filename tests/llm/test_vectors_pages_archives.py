@@ -118,3 +118,12 @@ def test_audit_names_exactly_the_damaged_records(spark):
     twice = original.union(original.where("record_id = 5"))
     assert [(r.record_id, r.state) for r in fixity.damaged_records(original, twice).collect()] == [(5, "extra")]
     assert {r.state for r in fixity.damaged_records(original.limit(0), original.limit(3)).collect()} == {"extra"}
+
+
+def test_long_lists_are_matched_as_short_ones():
+    for n in (20, 400):
+        body = [f"<div class={'abc'[i % 3]}><p>x</p></div>" for i in range(n)]
+        page, other = (html_text.page_tree("".join(parts)) for parts in (["<ul><li>x</ul>", *body], [*body, "<ul><li>x</ul>"]))
+        pairs = {}
+        assert html_text._match(page, html_text._shape(other), "", pairs) == 1 + 2 * n
+        assert [pairs.get(id(kid)) for kid in page.kids] == [None, *(f"/{i}" for i in range(n))]

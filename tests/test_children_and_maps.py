@@ -2,7 +2,10 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from docketlens.jobs import loading, maps
+from docketlens.operators.integrity import constraint_violations
 from docketlens.session import run_folder, table_root
 from docketlens.sources.child_tables import append_children
 from docketlens.sources.geojson import read_map_files
@@ -73,3 +76,13 @@ def test_layouts_and_damage(spark):
     assert of(0) == of(1) and [r[:3] for r in of(0)] == [(1, "A é", "Polygon"), (2, "B", "MultiPolygon"), (3, None, "Point"), (4, "D", None), (5, None, None)]
     assert of(0)[0][3] == of(0)[1][3] and of(0)[2][3] is None
     assert {r.file_id for r in rows if r.reason} == set(range(2, 10))
+
+
+def test_primary_keys_are_checked_in_all_shuffle_partitions(spark):
+    cases = spark.range(10).selectExpr("id AS case_id", "'u' AS url", "'c' AS court_slug")
+    twice = spark.range(2000).selectExpr("id div 2 AS filing_id", "id div 2 AS party_id", "id div 2 AS case_id")
+    found = constraint_violations(cases, twice, twice, cases.select("case_id")).withColumn("task", F.spark_partition_id())
+    rows = {r.rule: (r.n, r.least, r.tasks) for r in found.groupBy("rule").agg(
+        F.count("*").alias("n"), F.min("rows").alias("least"), F.count_distinct("task").alias("tasks")).collect()}
+    assert {rule: row[:2] for rule, row in rows.items()} == {"primary_key": (2000, 2), "foreign_key": (2 * 990, 2)}
+    assert rows["primary_key"][2] == 8

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from docketlens.llm.components import connected_components
 from docketlens.llm.tables import stored
-from docketlens.llm.words import Hasher, Texts, find_words, mix, signed, text_blocks
+from docketlens.llm.words import Hasher, Texts, find_words, mix, signed, sorted_within, text_blocks
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -30,6 +30,8 @@ BANDS, ROWS = 25, 5
 #: of a block takes their product on the outside, 32 MB.
 OUTSIDE_BLOCK, MEMBER_BLOCK = 128, 1024
 OUTSIDE_SHINGLES, MEMBER_SHINGLES = 1 << 18, 1 << 22
+#: Short texts take many steps to fill their registers; in larger blocks more of them share each step.
+SKETCH_BYTES = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -47,9 +49,8 @@ def shingles(texts: Texts, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
 
 
 def weighted(text: np.ndarray, shingle: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (text, shingle) and how often each occurs, ordered by text."""
-    order = np.lexsort((shingle, text))
-    text, shingle = text[order], shingle[order]
+    """Distinct (text, shingle) and how often each occurs; both are ordered by text."""
+    shingle = sorted_within(text, shingle)
     new = np.ones(len(text), dtype=bool)
     new[1:] = (text[1:] != text[:-1]) | (shingle[1:] != shingle[:-1])
     head = np.flatnonzero(new)
@@ -87,7 +88,7 @@ def _sketches(bands: int, rows: int):
         band_hasher = Hasher(seed=2)
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for texts in text_blocks(batch.column(1)):
+            for texts in text_blocks(batch.column(1), SKETCH_BYTES):
                 n = len(texts.offsets) - 1
                 text, shingle, weight = weighted(*shingles(texts, hasher))
                 earliest = signatures(text, shingle, weight, n, bands * rows).view(np.uint64).ravel()
@@ -118,7 +119,7 @@ def _multisets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nth = np.arange(int(weight.sum())) - np.repeat(np.cumsum(weight) - weight, weight)
             members = (mix(np.repeat(shingle, weight) + nth.astype(np.uint64) * _STEP) >> np.uint64(32)).astype(np.uint32)
             text = np.repeat(text, weight)
-            members = members[np.lexsort((members, text))]
+            members = sorted_within(text, members)
             edge = np.searchsorted(text, np.arange(n + 1))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[texts.first:texts.first + n]),

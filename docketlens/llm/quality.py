@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketlens.llm.tables import stored
-from docketlens.llm.words import Hasher, find_words, text_blocks
+from docketlens.llm.words import Hasher, find_words, sorted_within, text_blocks
 
 TRAINING_ROWS = 20_000
 TREES, DEPTH, BINS = 20, 4, 64
@@ -36,27 +36,26 @@ def text_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for row, chars in zip(members, _CLASSES):
         row[np.frombuffer(chars, np.uint8)] = True
     kind = np.where(members.any(axis=0), members.argmax(axis=0), len(_CLASSES)).astype(np.int64)
+    of_class = (kind[:, None] == np.arange(len(_CLASSES))).astype(np.int64)
     hasher = Hasher()
     for batch in batches:
         for texts in text_blocks(batch.column(1)):
             n, data, words = len(texts.offsets) - 1, texts.data, find_words(texts)
             size = np.diff(texts.offsets)
-            owner = np.repeat(np.arange(n), size)
-            width = len(_CLASSES) + 1
-            counts = np.bincount(owner * width + kind[data], minlength=n * width).reshape(n, width)
+            counts = np.stack([np.bincount(data[a:b], minlength=256) for a, b in zip(texts.offsets[:-1], texts.offsets[1:])]) @ of_class
             text_of, n_words = words.text_of(), np.diff(words.ptr)
             lengths = (words.ends - words.starts).astype(float)
             total = np.maximum(n_words, 1)
             mean = np.bincount(text_of, lengths, n) / total
             spread = np.sqrt(np.maximum(np.bincount(text_of, lengths**2, n) / total - mean**2, 0))
             hashes = hasher.words(data, words)
-            order = np.lexsort((hashes, text_of))
-            new = np.ones(len(order), dtype=bool)
-            new[1:] = (np.diff(text_of[order]) != 0) | (np.diff(hashes[order]) != 0)
-            distinct = np.bincount(text_of[order][new], minlength=n)
+            hashes = sorted_within(text_of, hashes)
+            new = np.ones(len(hashes), dtype=bool)
+            new[1:] = (np.diff(text_of) != 0) | (np.diff(hashes) != 0)
+            distinct = np.bincount(text_of[new], minlength=n)
             marked = np.bincount(text_of, kind[data[words.ends - 1]] == 8, n) / total if len(text_of) else np.zeros(n)
             capital = np.bincount(text_of, kind[data[words.starts]] == 0, n) / total if len(text_of) else np.zeros(n)
-            stats = np.column_stack([counts[:, :-1] / np.maximum(size, 1)[:, None], np.log1p(size), np.log1p(n_words), mean, spread,
+            stats = np.column_stack([counts / np.maximum(size, 1)[:, None], np.log1p(size), np.log1p(n_words), mean, spread,
                                      distinct / total, distinct / np.sqrt(total), marked, capital])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(texts.first, n),

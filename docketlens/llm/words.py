@@ -138,3 +138,13 @@ def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     total = int(counts.sum())
     first = np.cumsum(counts) - counts
     return np.arange(total) + np.repeat(starts - first, counts)
+
+
+def sorted_within(text: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """``values`` sorted within each text, where those of one text stand together. Many
+    short sorts take a fraction of the time of one by text and value."""
+    values = values.copy()
+    edges = [0, *(np.flatnonzero(text[1:] != text[:-1]) + 1).tolist(), len(text)]
+    for first, last in zip(edges[:-1], edges[1:]):
+        values[first:last].sort()
+    return values

@@ -190,3 +190,13 @@ def test_blocks_of_long_documents_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(minhash, "MEMBER_SHINGLES", 900)
     got = {r.doc_id: r.group_id for r in minhash.near_duplicates(frame(spark, list(enumerate(rows)))).collect()}
     assert len(set(groups)) < len(rows) and got == dict(enumerate(groups))
+
+
+def test_values_are_sorted_within_their_texts_only():
+    import numpy as np
+
+    from docketlens.llm.words import sorted_within
+
+    text, values = np.array([0, 0, 0, 2, 3, 3]), np.array([9, 1, 4, 0, 7, 5], dtype=np.uint64)
+    assert sorted_within(text, values).tolist() == [1, 4, 9, 0, 5, 7] and values[0] == 9
+    assert sorted_within(text[:0], values[:0]).tolist() == []
